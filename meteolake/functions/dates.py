@@ -6,30 +6,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A day is 'yyyy-mm-dd' (midnight) or 'yyyy-mm-dd hh:mm:ss'; nothing else is accepted.
-DAY_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
-def _part(text: Column, group: int, default: int | None = None) -> Column:
-    raw = F.regexp_extract(text, DAY_PATTERN, group)
-    value = raw.try_cast("int")
-    if default is not None:
-        value = F.when(raw == "", F.lit(default)).otherwise(value)
-    return value
+def _number(text: Column, start: int, length: int) -> Column:
+    return F.substring(text, start, length).try_cast("int")
 
 
 def parse_day(text: Column) -> Column:
     """Day text as TIMESTAMP_NTZ: 'yyyy-mm-dd' is that midnight, 'yyyy-mm-dd hh:mm:ss' that
-    time; anything else, impossible dates and times included, is null."""
-    matches = F.regexp_like(text, F.lit(DAY_PATTERN))
+    time; anything else, impossible dates and times included, is null. One pattern test,
+    then fixed-position fields, so no capture groups are evaluated."""
+    has_time = F.char_length(text) == 19
     ts = F.try_make_timestamp_ntz(
-        _part(text, 1),
-        _part(text, 2),
-        _part(text, 3),
-        _part(text, 4, 0),
-        _part(text, 5, 0),
-        _part(text, 6, 0),
+        _number(text, 1, 4),
+        _number(text, 6, 2),
+        _number(text, 9, 2),
+        F.when(has_time, _number(text, 12, 2)).otherwise(F.lit(0)),
+        F.when(has_time, _number(text, 15, 2)).otherwise(F.lit(0)),
+        F.when(has_time, _number(text, 18, 2)).otherwise(F.lit(0)),
     )
-    return F.when(matches, ts)
+    return F.when(F.regexp_like(text, F.lit(DAY_PATTERN)), ts)
 
 
 def parse_day_status(text: Column) -> Column:
