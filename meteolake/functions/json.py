@@ -43,7 +43,7 @@ def _array_elements(parsed: Column, name: str) -> Column:
 
 
 def _present(parsed: Column, name: str) -> Column:
-    value = F.variant_get(parsed, f"$.daily.{name}")
+    value = F.try_variant_get(parsed, f"$.daily.{name}", "variant")
     return value.isNotNull() & ~F.is_variant_null(value)
 
 

@@ -111,7 +111,7 @@ SELECT location_id, batch_id, fetched_at,
                  OR daily.wind_speed_10m_max IS NULL THEN NULL
             ELSE list_transform(range(1, 1 + greatest(len(daily.time), len(daily.temperature_2m_max),
                      len(daily.temperature_2m_min), len(daily.precipitation_sum), len(daily.wind_speed_10m_max))),
-                   i -> {'time': daily.time[i], 'temperature_2m_max': daily.temperature_2m_max[i],
+                   lambda i: {'time': daily.time[i], 'temperature_2m_max': daily.temperature_2m_max[i],
                          'temperature_2m_min': daily.temperature_2m_min[i], 'precipitation_sum': daily.precipitation_sum[i],
                          'wind_speed_10m_max': daily.wind_speed_10m_max[i]}) END AS days
 FROM forecast_docs

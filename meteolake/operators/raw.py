@@ -35,7 +35,7 @@ def places_to_refetch(raw: DataFrame) -> DataFrame:
     of the latest attempt (ties: smallest error, nulls last)."""
     flagged = raw.select(
         "batch_id", "location_id", "requested_at", "error",
-        ((F.col("http_status") == 200) & is_json_object(F.col("body"))).alias("ok"),
+        (F.coalesce(F.col("http_status") == 200, F.lit(False)) & is_json_object(F.col("body"))).alias("ok"),
     )
     per_place = flagged.groupBy("batch_id", "location_id").agg(
         F.count(F.lit(1)).alias("attempts"),

@@ -76,7 +76,7 @@ def _canon(value):
     if isinstance(value, (list, tuple)):
         return ("list", tuple(_canon(v) for v in value))
     if isinstance(value, dict):
-        return ("map", tuple(sorted((k, _canon(v)) for k, v in value.items())))
+        return ("list", tuple(_canon(v) for v in value.values()))
     if hasattr(value, "asDict"):
         return ("list", tuple(_canon(v) for v in value))
     if hasattr(value, "isoformat"):
