@@ -35,6 +35,7 @@ def parse_day_status(text: Column) -> Column:
 
 
 def day_label(ts: Column) -> Column:
-    """Month-day-year label 'MM-dd-yyyy' of a TIMESTAMP_NTZ; the time of day is ignored and
-    no time-zone shift applies, whatever the session zone."""
-    return F.when(ts.isNotNull(), F.format_string("%02d-%02d-%04d", F.month(ts), F.dayofmonth(ts), F.year(ts)))
+    """Month-day-year label 'MM-dd-yyyy' of a TIMESTAMP_NTZ; the time of day is ignored.
+    The calendar date of a TIMESTAMP_NTZ carries no zone, and formatting a DATE only
+    reads its fields, so the label is the same whatever the session time zone."""
+    return F.date_format(F.to_date(ts), "MM-dd-yyyy")
