@@ -9,24 +9,11 @@ from pyspark.sql import functions as F
 DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
-def _number(text: Column, start: int, length: int) -> Column:
-    return F.substring(text, start, length).try_cast("int")
-
-
 def parse_day(text: Column) -> Column:
     """Day text as TIMESTAMP_NTZ: 'yyyy-mm-dd' is that midnight, 'yyyy-mm-dd hh:mm:ss' that
-    time; anything else, impossible dates and times included, is null. One pattern test,
-    then fixed-position fields, so no capture groups are evaluated."""
-    has_time = F.char_length(text) == 19
-    ts = F.try_make_timestamp_ntz(
-        _number(text, 1, 4),
-        _number(text, 6, 2),
-        _number(text, 9, 2),
-        F.when(has_time, _number(text, 12, 2)).otherwise(F.lit(0)),
-        F.when(has_time, _number(text, 15, 2)).otherwise(F.lit(0)),
-        F.when(has_time, _number(text, 18, 2)).otherwise(F.lit(0)),
-    )
-    return F.when(F.regexp_like(text, F.lit(DAY_PATTERN)), ts)
+    time; anything else, impossible dates and times included, is null. The pattern fixes
+    the shape; Spark's own zone-free cast then checks the calendar and clock values."""
+    return F.when(F.regexp_like(text, F.lit(DAY_PATTERN)), text.try_cast("timestamp_ntz"))
 
 
 def parse_day_status(text: Column) -> Column:

@@ -112,29 +112,32 @@ def active_cities(rows: DataFrame) -> DataFrame:
 def approx_active_city_count(rows: DataFrame, relative_sd: float = 0.01, exact_below: int = 10_000) -> DataFrame:
     """Estimated distinct non-null cities per fetch run, within 5% for every run.
 
-    HyperLogLog++ sketches (merged map-side, so no run's city set is collected in one
-    place) estimate every run. Spark's sketch has no sparse mode, so register collisions
-    can miss a city in a small run, where one city is more than 5%; runs estimated below
-    `exact_below` are therefore counted exactly, by de-duplicating (run, city) pairs.
-    Above it the sketch's relative error (about 0.8% at the default precision) stays well
-    inside the bound."""
-    estimates = rows.groupBy("batch_id").agg(
+    Runs with fewer than `exact_below` rows cannot hold more cities than rows, so they are
+    counted exactly by de-duplicating (run, city) pairs. Larger runs are estimated with
+    HyperLogLog++ sketches that merge map-side, so no run's city set is collected in one
+    place; Spark's sketch has no sparse mode and can lose a city to a register collision
+    in a small set, so a large run whose estimate is below `exact_below` is also counted
+    exactly. Above that the sketch's relative error (about 0.8% at the default precision)
+    stays well inside the bound."""
+    per_run = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    large = per_run.where(F.col("n_rows") >= exact_below).select("batch_id")
+    sketched = rows.join(large, "batch_id", "left_semi").groupBy("batch_id").agg(
         F.approx_count_distinct("city", rsd=relative_sd).cast("double").alias("estimate")
     )
-    small_runs = estimates.where(F.col("estimate") < exact_below).select("batch_id")
+    trusted = sketched.where(F.col("estimate") >= exact_below)
+    exact_runs = per_run.select("batch_id").join(trusted.select("batch_id"), "batch_id", "left_anti")
     exact = (
         rows.where(F.col("city").isNotNull())
-        .join(small_runs, "batch_id", "left_semi")
+        .join(exact_runs, "batch_id", "left_semi")
         .select("batch_id", "city")
         .distinct()
         .groupBy("batch_id")
         .agg(F.count(F.lit(1)).cast("double").alias("exact"))
     )
-    return estimates.join(exact, "batch_id", "left").select(
-        "batch_id",
-        F.when(F.col("estimate") < exact_below, F.coalesce("exact", F.lit(0.0))).otherwise(F.col("estimate")).alias(
-            "cities_estimate"
-        ),
+    return (
+        per_run.join(trusted, "batch_id", "left")
+        .join(exact, "batch_id", "left")
+        .select("batch_id", F.coalesce("estimate", "exact", F.lit(0.0)).alias("cities_estimate"))
     )
 
 

@@ -1,12 +1,13 @@
 """Surrogate keys: unique, consecutive and ordered ids without a single-task window.
 
-A global `row_number()` sorts everything in one task. Instead the rows are range
-partitioned on the ordering columns (Spark samples the bounds, so a hot value of the
-first column is split by the others), sorted within partitions and checkpointed to the
-cluster's shared folder, which fixes partition contents even if executors are lost. Each
-row's id is then the start value, plus the row count of all earlier partitions, plus its
-position in its partition. The per-partition counts table has one row per partition, so
-broadcasting it has a known bound.
+A global `row_number()` sorts everything in one task. Instead the rows are checkpointed
+once to the cluster's shared folder (so their partitions are fixed even if executors are
+lost and the plan is evaluated again), sorted within each partition by the ordering
+columns (no shuffle), and counted per (partition, leading ordering value). Each such
+group is a contiguous run of rows in its partition, so a row's id is the start value,
+plus the sizes of all groups before its group in (leading value, partition) order, plus
+its position within the group. The group table has at most partitions x distinct leading
+values rows, and Spark decides from its measured size whether to broadcast it.
 """
 
 from __future__ import annotations
@@ -17,25 +18,27 @@ from pyspark.sql import functions as F
 from meteolake.session import checkpoint_dir
 
 
-def assign_consecutive_ids(
-    df: DataFrame, order_cols: list[str], first_id: int, id_col: str, num_partitions: int | None = None
-) -> DataFrame:
-    """`df` with `id_col` = first_id, first_id + 1, ... following `order_cols`. The result
-    reads from a checkpoint, so it is stable under later writes to `df`'s sources."""
+def assign_consecutive_ids(df: DataFrame, order_cols: list[str], first_id: int, id_col: str) -> DataFrame:
+    """`df` with `id_col` = first_id, first_id + 1, ... without gaps, where a row with a
+    smaller first ordering column never gets a larger id. `order_cols` must identify rows
+    uniquely, so each partition's order is total. The result reads from a checkpoint, so
+    it is stable under later writes to `df`'s sources."""
     checkpoint_dir(df.sparkSession)
+    lead = order_cols[0]
     order: list[Column] = [F.col(c) for c in order_cols]
-    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
-    ranged = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
-
-    placed = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
-    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)
-    numbered = placed.join(F.broadcast(offsets), "_part").withColumn(
-        id_col, F.lit(first_id).cast("long") + F.col("_offset") + local
+    base = df.checkpoint(eager=True)
+    placed = (
+        base.sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
     )
-    return numbered.drop("_part", "_row", "_offset")
+    groups = placed.groupBy(lead, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_start"))
+    before = Window.orderBy(lead, "_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = groups.select(lead, "_part", "_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = placed.join(offsets, [lead, "_part"]).withColumn(
+        id_col, F.lit(first_id).cast("long") + F.col("_offset") + F.col("_pos") - F.col("_start")
+    )
+    return numbered.drop("_part", "_pos", "_start", "_offset")
 
 
 def next_id(df: DataFrame, id_col: str) -> int:

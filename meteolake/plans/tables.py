@@ -3,16 +3,15 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from meteolake.operators import bronze, constraints, facts, flatten, raw, reports, runlog
+from meteolake.sources.files import read_table
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    return read_table(spark, folder, name)
 
 
 def flatten_daily(spark: SparkSession, folder: str) -> DataFrame:
