@@ -4,13 +4,19 @@ Tables are folders of Parquet files under a root the caller passes. Loads append
 files; a full rewrite (the upsert) writes a new version folder and then moves a small
 pointer, so readers see the old or the new state, never a mix. Each table is also
 registered in the session catalog under its name in the `database` namespace.
+
+Daily facts are partitioned by the month of their day (`weather_month`, 'yyyy-MM'). A
+load only needs the stored keys of the months its rows fall in, so its anti-join reads
+those partitions alone instead of every key ever stored.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake.schemas import FACTS_SCHEMA, LOCATIONS_SCHEMA, RUN_LOG_SCHEMA
@@ -21,6 +27,29 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "etl_run_log": RUN_LOG_SCHEMA,
 }
 
+MONTH_COLUMN = "weather_month"
+
+
+def fact_month(weatherdate: Column) -> Column:
+    """The 'yyyy-MM' month of a TIMESTAMP_NTZ day, independent of the session time zone."""
+    return F.date_format(F.to_date(weatherdate), "yyyy-MM")
+
+
+def _month_of_day() -> Column:
+    return fact_month(F.col("weatherdate"))
+
+
+# Partition column of each partitioned table, and how it is derived from the rows.
+PARTITIONS: dict[str, tuple[str, Callable[[], Column]]] = {"weather_daily": (MONTH_COLUMN, _month_of_day)}
+
+
+def stored_schema(table: str) -> T.StructType:
+    """The table's schema as stored: its columns plus its partition column, if any."""
+    schema = TABLE_SCHEMAS[table]
+    if table in PARTITIONS:
+        return T.StructType(schema.fields + [T.StructField(PARTITIONS[table][0], T.StringType())])
+    return schema
+
 
 class Warehouse:
     """Typed tables under `root`, which may be any Hadoop-compatible URI."""
@@ -49,41 +78,66 @@ class Warehouse:
         must start empty uses a new root."""
         created = []
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.database}")
-        for table, schema in TABLE_SCHEMAS.items():
+        for table in TABLE_SCHEMAS:
             qualified = f"{self.database}.{table}"
             if reset:
                 self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-            self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(table))
-            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self._writer(table, self.spark.createDataFrame([], stored_schema(table))).mode("ignore").parquet(
+                self.path(table)
+            )
+            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored_schema(table).fields)
+            partitioned = f" PARTITIONED BY ({PARTITIONS[table][0]})" if table in PARTITIONS else ""
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl}) USING parquet LOCATION '{self.path(table)}'"
+                f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl}) USING parquet{partitioned} LOCATION '{self.path(table)}'"
             )
             created.append(qualified)
         return created
 
-    def read(self, table: str) -> DataFrame:
-        """The table's current rows, read with its declared schema."""
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
+    def _writer(self, table: str, rows: DataFrame):
+        writer = rows.write
+        if table in PARTITIONS:
+            writer = writer.partitionBy(PARTITIONS[table][0])
+        return writer
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to the table as new files in one write job."""
+    def _with_partition(self, table: str, rows: DataFrame) -> DataFrame:
         columns = [f.name for f in TABLE_SCHEMAS[table].fields]
-        rows.select(*columns).write.mode("append").parquet(self.path(table))
+        if table not in PARTITIONS:
+            return rows.select(*columns)
+        name, value = PARTITIONS[table]
+        return rows.select(*columns, value().alias(name))
+
+    def _refresh(self, table: str) -> None:
         self.spark.catalog.refreshByPath(self.path(table))
+        qualified = f"{self.database}.{table}"
+        if table in PARTITIONS and self.spark.catalog.tableExists(qualified):
+            self.spark.catalog.recoverPartitions(qualified)
+
+    def read(self, table: str, months: list[str] | None = None) -> DataFrame:
+        """The table's current rows, read with its declared schema. For daily facts,
+        `months` ('yyyy-MM') limits the read to those partitions."""
+        rows = self.spark.read.schema(stored_schema(table)).parquet(self.path(table))
+        if months is not None and table in PARTITIONS:
+            rows = rows.where(F.col(PARTITIONS[table][0]).isin(list(months)))
+        return rows.select(*[f.name for f in TABLE_SCHEMAS[table].fields])
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to the table as new files in one write job."""
+        self._writer(table, self._with_partition(table, rows)).mode("append").parquet(self.path(table))
+        self._refresh(table)
 
     def replace(self, table: str, rows: DataFrame) -> str:
         """Write `rows` as a new version of the table, then switch readers to it by
         rewriting the table's pointer and catalog location. Returns the new folder."""
-        columns = [f.name for f in TABLE_SCHEMAS[table].fields]
         version = f"v{uuid.uuid4().hex}"
         target = f"{self.root}/{table}/{version}"
-        rows.select(*columns).write.mode("errorifexists").parquet(target)
+        self._writer(table, self._with_partition(table, rows)).mode("errorifexists").parquet(target)
         self.spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
             self._pointer(table)
         )
         qualified = f"{self.database}.{table}"
         if self.spark.catalog.tableExists(qualified):
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{target}'")
+            self._refresh(table)
         return target
 
 
