@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.functions import document_name, is_json_object, parse_body, tag_document
+from meteolake.operators.flatten import transform_documents
 
 
 def document_names(locations: DataFrame) -> DataFrame:
@@ -30,6 +31,30 @@ def bronze_latest(docs: DataFrame) -> DataFrame:
     return latest.select("location_id", F.col("d.city").alias("city"), "file_name", "d.batch_id", "d.fetched_at")
 
 
+def current_documents(docs: DataFrame) -> DataFrame:
+    """The full current document per (location_id, file_name): highest run, then latest
+    fetch time, then city and a hash of the daily arrays, so ties are broken the same way
+    on every run. Only the small ordering key is aggregated; the documents themselves are
+    matched back with a semi-join and never pass through an aggregate buffer."""
+    named = docs.where(F.col("location_id").isNotNull() & F.col("city").isNotNull()).select(
+        "*",
+        document_name(F.col("location_id"), F.col("city")).alias("file_name"),
+        F.xxhash64("daily").alias("_content"),
+    )
+    latest = named.groupBy("location_id", "file_name").agg(
+        F.max(F.struct("batch_id", "fetched_at", "city", "_content")).alias("k")
+    ).select("location_id", "file_name", "k.batch_id", "k.fetched_at", "k.city", "k._content")
+    key = ["location_id", "file_name", "batch_id", "fetched_at", "city", "_content"]
+    current = named.join(latest, key, "left_semi").dropDuplicates(["location_id", "file_name"])
+    return current.drop("_content")
+
+
+def current_silver_rows(docs: DataFrame) -> DataFrame:
+    """Silver rows of the current documents only, as flattening a file-per-place bronze
+    store gives: one document per place and name, the latest run's."""
+    return transform_documents(current_documents(docs))
+
+
 def stale_bronze_documents(docs: DataFrame, locations: DataFrame) -> DataFrame:
     """Current documents whose place was removed ('removed') or whose city differs from
     the register's ('renamed'; exact comparison)."""
@@ -77,3 +102,21 @@ SELECT c.location_id, c.city, c.file_name, c.batch_id,
 FROM cur c LEFT JOIN locations l ON l.location_id = c.location_id
 WHERE l.location_id IS NULL OR l.city <> c.city
 """
+
+CURRENT_SILVER_ROWS_SQL = """
+WITH named AS (
+  SELECT *, 'weather_' || CAST(location_id AS VARCHAR) || '_' || lower(replace(city, ' ', '_')) || '.json' AS file_name
+  FROM forecast_docs WHERE location_id IS NOT NULL AND city IS NOT NULL),
+cur AS (SELECT * FROM named
+        QUALIFY row_number() OVER (PARTITION BY location_id, file_name
+                                   ORDER BY batch_id DESC, fetched_at DESC, city DESC) = 1)
+SELECT location_id, city, daily.time[i] AS weatherdate,
+       daily.temperature_2m_max[i] AS temperature_max, daily.temperature_2m_min[i] AS temperature_min,
+       daily.precipitation_sum[i] AS precipitation_sum, daily.wind_speed_10m_max[i] AS wind_speed_max, batch_id
+FROM cur,
+     LATERAL (SELECT unnest(range(1, 1 + greatest(len(daily.time), len(daily.temperature_2m_max),
+              len(daily.temperature_2m_min), len(daily.precipitation_sum), len(daily.wind_speed_10m_max)))) AS i)
+WHERE daily IS NOT NULL AND daily.time IS NOT NULL AND daily.temperature_2m_max IS NOT NULL
+  AND daily.temperature_2m_min IS NOT NULL AND daily.precipitation_sum IS NOT NULL
+  AND daily.wind_speed_10m_max IS NOT NULL
+"""

@@ -30,6 +30,10 @@ def bronze_latest(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.bronze_latest(read(spark, folder, "forecast_docs"))
 
 
+def current_silver_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return bronze.current_silver_rows(read(spark, folder, "forecast_docs"))
+
+
 def tag_documents(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.tag_documents(read(spark, folder, "forecast_raw"))
 

@@ -17,6 +17,7 @@ CASES = [
     (tables.zip_daily_arrays, flatten.ZIP_DAILY_ARRAYS_SQL),
     (tables.dropped_documents, flatten.DROPPED_DOCUMENTS_SQL),
     (tables.bronze_latest, bronze.BRONZE_LATEST_SQL),
+    (tables.current_silver_rows, bronze.CURRENT_SILVER_ROWS_SQL),
     (tables.document_names, bronze.DOCUMENT_NAMES_SQL),
     (tables.stale_bronze_documents, bronze.STALE_BRONZE_DOCUMENTS_SQL),
     (tables.fetch_failures, raw.FETCH_FAILURES_SQL),
