@@ -33,8 +33,16 @@ def assign_consecutive_ids(df: DataFrame, order_cols: list[str], first_id: int,
         .withColumn("_pos", F.monotonically_increasing_id())
     )
     groups = placed.groupBy(lead, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_start"))
-    before = Window.orderBy(lead, "_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = groups.select(lead, "_part", "_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # Prefix sums in two levels, so no window holds more than one row per leading value
+    # or one row per partition: totals per leading value in order, then partitions
+    # within each leading value.
+    totals = groups.groupBy(lead).agg(F.sum("_n").alias("_total"))
+    earlier_leads = Window.orderBy(lead).rowsBetween(Window.unboundedPreceding, -1)
+    lead_offsets = totals.select(lead, F.coalesce(F.sum("_total").over(earlier_leads), F.lit(0)).alias("_lead_offset"))
+    earlier_parts = Window.partitionBy(lead).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = groups.select(
+        lead, "_part", "_start", F.coalesce(F.sum("_n").over(earlier_parts), F.lit(0)).alias("_part_offset")
+    ).join(lead_offsets, lead).select(lead, "_part", "_start", (F.col("_lead_offset") + F.col("_part_offset")).alias("_offset"))
     numbered = placed.join(offsets, [lead, "_part"]).withColumn(
         id_col, F.lit(first_id).cast("long") + F.col("_offset") + F.col("_pos") - F.col("_start")
     )

@@ -45,7 +45,11 @@ def daily_report(locations: DataFrame, facts: DataFrame) -> DataFrame:
     """Every place with its facts, the day as 'MM-dd-yyyy' text, exact duplicate rows
     merged (nulls and NaN equal), ordered by that text with null days last."""
     rows = _labelled(locations, facts).select(*REPORT_COLUMNS).distinct()
-    return rows.orderBy(F.col("weatherday").asc_nulls_last())
+    # Ties of the label may come in any order; sorting on the other columns too lets the
+    # range partitioner split a label holding many rows (one busy day, or the null label
+    # of all places without facts) across tasks instead of sending it to one.
+    tie_breaks = [F.col(c).asc_nulls_last() for c in REPORT_COLUMNS if c != "weatherday"]
+    return rows.orderBy(F.col("weatherday").asc_nulls_last(), *tie_breaks)
 
 
 def temperature_report(locations: DataFrame, facts: DataFrame) -> DataFrame:
