@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from meteolake.operators.facts import complete_facts, pick_per_key
 from meteolake.operators.ids import assign_consecutive_ids, next_id
 from meteolake.schemas import FACT_COLUMNS, FACT_KEY, SILVER_MEASURES
-from meteolake.sources.warehouse import Warehouse
+from meteolake.sources.warehouse import Warehouse, fact_month
 
 MERGED_COLUMNS = [c for c in FACT_COLUMNS if c != "created_at"]
 
@@ -36,9 +36,10 @@ def latest_winners(silver: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def merge_facts(stored: DataFrame, winners: DataFrame, first_id: int, load_time: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """(merged table, new rows). A stored row whose key has a winner takes the winner's
-    measures and keeps its id (a key stored twice updates both rows); other stored rows
-    are unchanged; keys not stored are added with ids from `first_id`."""
+    """(merged rows, new rows) over the stored rows that may share a key with a winner.
+    A stored row whose key has a winner takes the winner's measures and keeps its id (a
+    key stored twice updates both rows); other stored rows are unchanged; keys not stored
+    are added with ids from `first_id`."""
     incoming = winners.select(*FACT_KEY, *[F.col(m).alias(f"new_{m}") for m in SILVER_MEASURES], "batch_id")
     joined = stored.join(incoming, FACT_KEY, "left")
     matched = F.col("batch_id").isNotNull()
@@ -65,8 +66,13 @@ def upsert_weather_daily(
     load_time = load_time or now
     warehouse.create_tables()
     stored = warehouse.read("weather_daily")
-    winners = latest_winners(silver, warehouse.read("locations"))
-    merged, added = merge_facts(stored, winners, next_id(stored, "weather_id"), load_time)
+    winners = latest_winners(silver, warehouse.read("locations")).checkpoint(eager=True)
+    # Only months holding a winner can change: join those partitions, pass the rest on.
+    months = [r[0] for r in winners.select(fact_month(F.col("weatherdate"))).distinct().collect()]
+    touched = warehouse.read("weather_daily", months=months)
+    untouched = warehouse.read("weather_daily", months=months, other_months=True).withColumn("updated", F.lit(False))
+    merged, added = merge_facts(touched, winners, next_id(stored, "weather_id"), load_time)
+    merged = merged.unionByName(untouched)
     merged = merged.checkpoint(eager=True)
     counts = merged.agg(
         F.sum(F.col("updated").cast("long")).alias("updated"),
@@ -82,3 +88,36 @@ def upsert_weather_daily(
     warehouse.append("etl_run_log", log)
     return UpsertResult(table=merged.select(*MERGED_COLUMNS), rows_inserted=int(inserted),
                         rows_updated=int(counts["updated"] or 0))
+
+
+# Reference SQL for DuckDB of the merged table's rows (new ids left out, since their
+# values are the loader's choice): stored rows with the newest forecast's measures where
+# one exists, plus one row per winning key not stored.
+MERGED_FACTS_SQL = """
+WITH typed AS (
+  SELECT location_id,
+         CASE WHEN regexp_matches(weatherdate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$')
+              THEN coalesce(TRY_STRPTIME(weatherdate, '%Y-%m-%d %H:%M:%S'), TRY_STRPTIME(weatherdate, '%Y-%m-%d')) END
+           AS weatherdate,
+         TRY_CAST(round(temperature_max) AS INTEGER) AS temperature_max,
+         TRY_CAST(round(temperature_min) AS INTEGER) AS temperature_min,
+         coalesce(precipitation_sum, 'NaN'::DOUBLE) AS precipitation_sum,
+         TRY_CAST(round(wind_speed_max) AS INTEGER) AS wind_speed_max, batch_id
+  FROM forecast_rows),
+winners AS (
+  SELECT * FROM typed
+  WHERE location_id IN (SELECT location_id FROM locations) AND weatherdate IS NOT NULL
+    AND temperature_max IS NOT NULL AND temperature_min IS NOT NULL AND wind_speed_max IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY location_id, weatherdate
+            ORDER BY batch_id DESC, temperature_max, temperature_min, precipitation_sum, wind_speed_max) = 1)
+SELECT w.weather_id, w.location_id, w.weatherdate,
+       coalesce(n.temperature_max, w.temperature_max) AS temperature_max,
+       coalesce(n.temperature_min, w.temperature_min) AS temperature_min,
+       CASE WHEN n.location_id IS NULL THEN w.precipitation_sum ELSE n.precipitation_sum END AS precipitation_sum,
+       coalesce(n.wind_speed_max, w.wind_speed_max) AS wind_speed_max
+FROM weather_daily w LEFT JOIN winners n ON n.location_id = w.location_id AND n.weatherdate = w.weatherdate
+UNION ALL
+SELECT NULL, n.location_id, n.weatherdate, n.temperature_max, n.temperature_min, n.precipitation_sum, n.wind_speed_max
+FROM winners n
+WHERE NOT EXISTS (SELECT 1 FROM weather_daily w WHERE w.location_id = n.location_id AND w.weatherdate = n.weatherdate)
+"""

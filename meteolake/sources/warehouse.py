@@ -112,12 +112,14 @@ class Warehouse:
         if table in PARTITIONS and self.spark.catalog.tableExists(qualified):
             self.spark.catalog.recoverPartitions(qualified)
 
-    def read(self, table: str, months: list[str] | None = None) -> DataFrame:
+    def read(self, table: str, months: list[str] | None = None, other_months: bool = False) -> DataFrame:
         """The table's current rows, read with its declared schema. For daily facts,
-        `months` ('yyyy-MM') limits the read to those partitions."""
+        `months` ('yyyy-MM') limits the read to those partitions, or with `other_months`
+        to all the other partitions."""
         rows = self.spark.read.schema(stored_schema(table)).parquet(self.path(table))
         if months is not None and table in PARTITIONS:
-            rows = rows.where(F.col(PARTITIONS[table][0]).isin(list(months)))
+            chosen = F.col(PARTITIONS[table][0]).isin(list(months))
+            rows = rows.where(~chosen if other_months else chosen)
         return rows.select(*[f.name for f in TABLE_SCHEMAS[table].fields])
 
     def append(self, table: str, rows: DataFrame) -> None:
