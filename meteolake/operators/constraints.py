@@ -90,7 +90,7 @@ def orphan_forecast_rows(rows: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def _row_flags(rows: DataFrame) -> DataFrame:
+def _row_flags(rows: DataFrame, extra: list[Column]) -> DataFrame:
     day = parse_day_status(F.col("weatherdate"))
     missing = F.col("location_id").isNull() | (day == "null")
     for c in ["temperature_max", "temperature_min", "wind_speed_max"]:
@@ -98,25 +98,32 @@ def _row_flags(rows: DataFrame) -> DataFrame:
     return rows.select(
         "batch_id",
         "location_id",
+        *extra,
         missing.cast("long").alias("missing"),
         (day == "bad").cast("long").alias("bad_dates"),
     )
 
 
-def batch_validation(rows: DataFrame, locations: DataFrame) -> DataFrame:
-    """Per run: rows, rows missing a required value, rows with a day text that is not a
-    valid day, rows naming an unknown place, and whether the run may load.
-
-    Rows are summed per (run, place) before the register is consulted, so the join sees
-    one row per place and run rather than one per day."""
-    per_place = _row_flags(rows).groupBy("batch_id", "location_id").agg(
+def place_flags(rows: DataFrame, locations: DataFrame, extra: list[Column] | None = None) -> DataFrame:
+    """Validation counts per (run, place, *extra): rows, rows missing a required value,
+    rows with an invalid day, and rows naming an unknown place. Rows are summed map-side
+    before the register is consulted, so the join sees one row per group, not per day."""
+    extra = extra or []
+    flagged = _row_flags(rows, extra)
+    keys = ["batch_id", "location_id", *[c for c in flagged.columns if c not in ("batch_id", "location_id", "missing", "bad_dates")]]
+    per_place = flagged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("missing").alias("missing"), F.sum("bad_dates").alias("bad_dates")
     )
     known = locations.select("location_id", F.lit(True).alias("known"))
-    flagged = per_place.join(known, "location_id", "left").withColumn(
-        "orphans", F.when(F.col("location_id").isNotNull() & F.col("known").isNull(), F.col("rows")).otherwise(0)
+    return per_place.join(known, "location_id", "left").select(
+        *keys, "rows", "missing", "bad_dates",
+        F.when(F.col("location_id").isNotNull() & F.col("known").isNull(), F.col("rows")).otherwise(0).alias("orphans"),
     )
-    per_run = flagged.groupBy("batch_id").agg(
+
+
+def summarize_runs(flags: DataFrame) -> DataFrame:
+    """Per-run totals of :func:`place_flags`, and whether the run may load."""
+    per_run = flags.groupBy("batch_id").agg(
         F.sum("rows").alias("rows"),
         F.sum("missing").alias("missing"),
         F.sum("bad_dates").alias("bad_dates"),
@@ -126,6 +133,12 @@ def batch_validation(rows: DataFrame, locations: DataFrame) -> DataFrame:
     return per_run.select("batch_id", "rows", "missing", "bad_dates", "orphans", passes.alias("passes"))
 
 
+def batch_validation(rows: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per run: rows, rows missing a required value, rows with a day text that is not a
+    valid day, rows naming an unknown place, and whether the run may load."""
+    return summarize_runs(place_flags(rows, locations))
+
+
 # Reference SQL for DuckDB.
 _PARSE_DAY_SQL = """CASE WHEN regexp_matches(weatherdate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$')
        THEN coalesce(TRY_STRPTIME(weatherdate, '%Y-%m-%d %H:%M:%S'), TRY_STRPTIME(weatherdate, '%Y-%m-%d')) END"""

@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 from meteolake.session import checkpoint_dir
 
 
-def assign_consecutive_ids(df: DataFrame, order_cols: list[str], first_id: int, id_col: str) -> DataFrame:
+def assign_consecutive_ids(
+    df: DataFrame, order_cols: list[str], first_id: int, id_col: str, materialized: bool = False
+) -> DataFrame:
     """`df` with `id_col` = first_id, first_id + 1, ... without gaps, where a row with a
     smaller first ordering column never gets a larger id. `order_cols` must identify rows
     uniquely, so each partition's order is total. The result reads from a checkpoint, so
-    it is stable under later writes to `df`'s sources."""
+    it is stable under later writes to `df`'s sources. Pass `materialized=True` when `df`
+    already reads from a reliable checkpoint."""
     checkpoint_dir(df.sparkSession)
     lead = order_cols[0]
     order: list[Column] = [F.col(c) for c in order_cols]
-    base = df.checkpoint(eager=True)
+    base = df if materialized else df.checkpoint(eager=True)
     placed = (
         base.sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())

@@ -67,11 +67,18 @@ def parse_raw(raw: DataFrame) -> DataFrame:
     )
 
 
+PARSED_COLUMNS = ["location_id", "city", "batch_id", "requested_at", "malformed", "daily"]
+
+
 def parse_raw_forecasts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(silver rows, quarantine). Silver rows follow the flatten rule over well-formed
     bodies, with place and run from the request columns; the quarantine lists malformed
     bodies with place, run and reason."""
-    parsed = parse_raw(raw)
+    return split_parsed(parse_raw(raw).select(*PARSED_COLUMNS))
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(silver rows, quarantine) of attempts already parsed by :func:`parse_raw`."""
     good = parsed.where(F.col("malformed").isNull())
     silver = flatten_days(good, ["location_id", "city", "batch_id"]).select(*SILVER_COLUMNS)
     quarantine = parsed.where(F.col("malformed").isNotNull()).select(

@@ -123,8 +123,13 @@ class Warehouse:
         return rows.select(*[f.name for f in TABLE_SCHEMAS[table].fields])
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to the table as new files in one write job."""
-        self._writer(table, self._with_partition(table, rows)).mode("append").parquet(self.path(table))
+        """Add rows to the table as new files in one write job. Partitioned rows are first
+        clustered by partition value with a rebalance, so each partition gets files from
+        few tasks, while adaptive execution still splits a partition that is large."""
+        rows = self._with_partition(table, rows)
+        if table in PARTITIONS:
+            rows = rows.hint("rebalance", PARTITIONS[table][0])
+        self._writer(table, rows).mode("append").parquet(self.path(table))
         self._refresh(table)
 
     def replace(self, table: str, rows: DataFrame) -> str:
