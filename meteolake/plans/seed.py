@@ -60,3 +60,17 @@ def seed_locations(spark: SparkSession, requests: DataFrame, warehouse: Warehous
     numbered = assign_consecutive_ids(accepted, ["request_no"], first_id, "location_id").select(*SEEDED_COLUMNS)
     warehouse.append("locations", numbered)
     return SeedResult(accepted=numbered, rejected=rejected_requests(requests))
+
+
+# Reference SQL for DuckDB of the accepted requests (new ids left out, since their
+# values are the register's choice).
+ACCEPTED_PLACES_SQL = """
+SELECT request_no,
+       CASE WHEN length(city) > 50 THEN substring(city, 1, 50) ELSE city END AS city,
+       CASE WHEN length(state_name) > 50 THEN substring(state_name, 1, 50) ELSE state_name END AS state_name,
+       CASE WHEN length(country) > 50 THEN substring(country, 1, 50) ELSE country END AS country,
+       lat, long
+FROM place_requests
+WHERE city IS NOT NULL AND state_name IS NOT NULL AND country IS NOT NULL AND lat IS NOT NULL AND long IS NOT NULL
+  AND length(rtrim(city, ' ')) <= 50 AND length(rtrim(state_name, ' ')) <= 50 AND length(rtrim(country, ' ')) <= 50
+"""
