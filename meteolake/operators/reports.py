@@ -112,6 +112,26 @@ def location_coverage(locations: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def monthly_place_summary(locations: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per registered place and calendar month of its stored facts: facts, distinct days,
+    average high and low, total precipitation (NaN for a missing value is left out) and
+    the highest wind, as a dashboard feed. Facts are summed per place and month map-side
+    before meeting the register; facts of unknown places are left out."""
+    precipitation = F.when(~F.isnan("precipitation_sum"), F.col("precipitation_sum"))
+    per_month = facts.groupBy("location_id", F.date_format(F.to_date("weatherdate"), "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_facts"),
+        F.count_distinct(F.to_date("weatherdate")).alias("n_days"),
+        F.avg("temperature_max").alias("avg_temperature_max"),
+        F.avg("temperature_min").alias("avg_temperature_min"),
+        F.sum(precipitation).alias("total_precipitation"),
+        F.max("wind_speed_max").alias("max_wind_speed"),
+    )
+    return locations.select("location_id", "city", "state_name").join(per_month, "location_id").select(
+        "location_id", "city", "state_name", "month", "n_facts", "n_days", "avg_temperature_max",
+        "avg_temperature_min", "total_precipitation", "max_wind_speed",
+    )
+
+
 def merged_report_rows(locations: DataFrame, facts: DataFrame) -> DataFrame:
     """Daily-report tuples produced by more than one distinct place."""
     tuples = _labelled(locations, facts).select(*REPORT_COLUMNS, "location_id").distinct()
@@ -186,6 +206,18 @@ FROM locations l LEFT JOIN weather_daily w ON l.location_id = w.location_id
 GROUP BY l.location_id, l.city
 """
 
+# NaN is tested as text here: DuckDB can fold a numeric NaN test away using Parquet
+# min/max statistics, which leave NaN out.
+MONTHLY_PLACE_SUMMARY_SQL = """
+SELECT l.location_id, l.city, l.state_name, strftime(w.weatherdate, '%Y-%m') AS month, count(*) AS n_facts,
+       count(DISTINCT CAST(w.weatherdate AS DATE)) AS n_days,
+       avg(w.temperature_max) AS avg_temperature_max, avg(w.temperature_min) AS avg_temperature_min,
+       sum(CASE WHEN CAST(w.precipitation_sum AS VARCHAR) = 'nan' THEN NULL ELSE w.precipitation_sum END) AS total_precipitation,
+       max(w.wind_speed_max) AS max_wind_speed
+FROM weather_daily w JOIN locations l ON l.location_id = w.location_id
+GROUP BY l.location_id, l.city, l.state_name, strftime(w.weatherdate, '%Y-%m')
+"""
+
 MERGED_REPORT_ROWS_SQL = f"""
 WITH {_JOINED_SQL}
 SELECT city, state_name, weatherday, temperature_max, temperature_min, precipitation_sum, wind_speed_max,

@@ -90,6 +90,10 @@ def location_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return reports.location_coverage(read(spark, folder, "locations"), read(spark, folder, "weather_daily"))
 
 
+def monthly_place_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_place_summary(read(spark, folder, "locations"), read(spark, folder, "weather_daily"))
+
+
 def merged_report_rows(spark: SparkSession, folder: str) -> DataFrame:
     return reports.merged_report_rows(read(spark, folder, "locations"), read(spark, folder, "weather_daily"))
 

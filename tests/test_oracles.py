@@ -32,6 +32,7 @@ CASES = [
     (tables.duplicate_locations, reports.DUPLICATE_LOCATIONS_SQL),
     (tables.location_coverage, reports.LOCATION_COVERAGE_SQL),
     (tables.merged_report_rows, reports.MERGED_REPORT_ROWS_SQL),
+    (tables.monthly_place_summary, reports.MONTHLY_PLACE_SUMMARY_SQL),
     (tables.coerce_facts, facts.COERCE_SQL),
     (tables.insert_if_absent, facts.INSERT_IF_ABSENT_SQL),
     (tables.latest_forecast_per_day, facts.LATEST_FORECAST_PER_DAY_SQL),
