@@ -58,19 +58,21 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._versions: dict[str, str] = {}
 
     def _pointer(self, table: str) -> str:
         return f"{self.root}/{table}/_current"
 
     def path(self, table: str) -> str:
-        """The folder holding the table's current version."""
-        pointer = self._pointer(table)
-        try:
-            rows = self.spark.read.text(pointer).collect()
-        except Exception:
-            rows = []
-        version = rows[-1].value.strip() if rows else "v0"
-        return f"{self.root}/{table}/{version}"
+        """The folder holding the table's current version, as this object last saw it
+        (read once from the table's pointer, then kept until :meth:`replace` moves it)."""
+        if table not in self._versions:
+            try:
+                rows = self.spark.read.text(self._pointer(table)).collect()
+            except Exception:
+                rows = []
+            self._versions[table] = rows[-1].value.strip() if rows else "v0"
+        return f"{self.root}/{table}/{self._versions[table]}"
 
     def create_tables(self, reset: bool = False) -> list[str]:
         """Create the typed tables if absent, leaving existing data alone. `reset` first
@@ -141,6 +143,7 @@ class Warehouse:
         self.spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
             self._pointer(table)
         )
+        self._versions[table] = version
         qualified = f"{self.database}.{table}"
         if self.spark.catalog.tableExists(qualified):
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{target}'")
