@@ -83,6 +83,8 @@ def test_failed_batch_writes_nothing_and_is_logged(spark, scratch_dir):
     assert log == {1: ("success", 1, False), 2: ("failed", 0, True), 3: ("failed", 0, True), 4: ("success", 1, False)}
     stored_log = wh.read("etl_run_log").collect()
     assert len(stored_log) == 4 and len({r.run_id for r in stored_log}) == 4
+    reasons = sorted((r.batch_id, r.column_name, r.reason) for r in result.violations.collect())
+    assert reasons == [(2, "location_id", "unknown_place"), (3, "wind_speed_max", "missing")]
 
 
 def test_ids_unique_increasing_by_batch(spark, scratch_dir):

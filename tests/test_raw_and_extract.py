@@ -148,6 +148,21 @@ def test_extract_stores_bronze_and_reports_failures(spark, scratch_dir):
     assert current == {1: 2026060100, 2: 2026060100}
 
 
+def test_extract_times_out_a_slow_transport(spark, scratch_dir):
+    import time
+
+    def slow(latitude, longitude, start, end):
+        time.sleep(5)
+        return stub_fetch(latitude, longitude, start, end)
+
+    places = spark.createDataFrame([(1, "Frederick", "Maryland", "USA", 39.4, -77.4)], LOCATIONS_SCHEMA)
+    result = extract_forecasts(spark, places, slow, 2026060100, os.path.join(scratch_dir, "b"),
+                               os.path.join(scratch_dir, "a"), dt.date(2026, 6, 1), parallelism=1, attempts=1,
+                               timeout_seconds=0.5)
+    row = result.status.first()
+    assert row.status == "error" and "TimeoutError" in row.error
+
+
 def test_streaming_transform_resumes_without_loss_or_repeats(spark, scratch_dir):
     landing, silver, checkpoint = (os.path.join(scratch_dir, n) for n in ("landing", "silver", "ckpt"))
     daily = json.loads(good_body())["daily"]
