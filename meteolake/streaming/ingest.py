@@ -1,22 +1,49 @@
 """Scheduled incremental load: read new silver files as a stream and load each
 micro-batch into the stored facts.
 
-Each micro-batch runs the batch load (validate every run whole, insert unseen keys,
-log). The stored table itself is the de-duplication state, so a micro-batch replayed
-after a failure inserts nothing twice, and no watermark is set: old days re-sent in a
-later run are loaded like any other. Runs are expected to arrive in batch_id order,
-as the fetch schedule writes them, and each silver file holds whole runs."""
+A run (batch_id) must be validated whole, but a run's rows may arrive in more than one
+micro-batch. Runs arrive in batch_id order, so a run is known complete once a later run
+has been seen: each micro-batch adds its rows to the pending rows, loads every run below
+the highest one seen, and keeps the highest run pending. `flush=True` loads the pending
+run when the input has ended. The stored table itself is the de-duplication state, so a
+micro-batch replayed after a failure inserts nothing twice, and repeated rows never
+change a run's outcome. No watermark is set: old days re-sent in a later run are loaded
+like any other.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meteolake.plans.load import load_weather_daily
 from meteolake.schemas import SILVER_SCHEMA
 from meteolake.sources.warehouse import Warehouse
 
+PIPELINE = "weather_incremental"
+
+
+def _read_pending(spark: SparkSession, pending_path: str) -> DataFrame:
+    try:
+        return spark.read.schema(SILVER_SCHEMA).parquet(pending_path)
+    except Exception:
+        return spark.createDataFrame([], SILVER_SCHEMA)
+
+
+def _load_complete_runs(spark: SparkSession, rows: DataFrame, warehouse: Warehouse, pending_path: str,
+                        load_time: dt.datetime | None, keep_last: bool) -> None:
+    combined = rows.unionByName(_read_pending(spark, pending_path)).checkpoint(eager=True)
+    last = combined.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return
+    complete = combined.where(F.col("batch_id") < last) if keep_last else combined
+    held = combined.where(F.col("batch_id") == last) if keep_last else combined.limit(0)
+    if complete.take(1):
+        load_weather_daily(spark, complete, warehouse, load_time=load_time, pipeline=PIPELINE)
+    held.write.mode("overwrite").parquet(pending_path)
+
 
 def incremental_ingest(
     spark: SparkSession,
@@ -25,24 +52,27 @@ def incremental_ingest(
     checkpoint_path: str,
     load_time: dt.datetime | None = None,
     max_files_per_trigger: int | None = None,
+    flush: bool = False,
 ) -> None:
-    """Load every silver file not yet seen by the checkpoint, then stop."""
+    """Load every silver row not yet seen by the checkpoint, keeping the newest run
+    pending (see the module notes), then stop. With `flush`, the pending run is loaded
+    too."""
+    pending_path = f"{checkpoint_path.rstrip('/')}/pending"
     reader = spark.readStream.schema(SILVER_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(silver_dir)
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            load_weather_daily(spark, batch, warehouse, load_time=load_time, pipeline="weather_incremental")
-        finally:
-            batch.unpersist()
+        _load_complete_runs(spark, batch, warehouse, pending_path, load_time, keep_last=True)
 
     query = (
         rows.writeStream.foreachBatch(load_batch)
-        .option("checkpointLocation", checkpoint_path)
+        .option("checkpointLocation", f"{checkpoint_path.rstrip('/')}/stream")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    if flush:
+        _load_complete_runs(spark, spark.createDataFrame([], SILVER_SCHEMA), warehouse, pending_path, load_time,
+                            keep_last=False)

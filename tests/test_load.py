@@ -129,11 +129,13 @@ def test_incremental_ingest_equals_batch_load_across_restarts(spark, scratch_dir
 
     stream_wh = warehouse(spark, os.path.join(scratch_dir, "stream"))
     landing, checkpoint = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "ckpt")
-    for first, last in [(100, 101), (102, 103), (104, 105)]:
-        part = [r for r in rows if first <= r[-1] <= last]
-        silver(spark, part).coalesce(1).write.mode("append").parquet(landing)
+    # Arrivals in run order, splitting runs 101 and 103 across arrivals; the bad row of
+    # run 103 comes in the second part, after the first part was already seen.
+    ordered = sorted(rows, key=lambda r: (r[-1], r[0] == 99))
+    for first, last in [(0, 9), (9, 20), (20, 37)]:
+        silver(spark, ordered[first:last]).coalesce(1).write.mode("append").parquet(landing)
         incremental_ingest(spark, landing, stream_wh, checkpoint, load_time=LOAD_TIME)
-    incremental_ingest(spark, landing, stream_wh, checkpoint, load_time=LOAD_TIME)
+    incremental_ingest(spark, landing, stream_wh, checkpoint, load_time=LOAD_TIME, flush=True)
     got = sorted(tuple(r)[1:7] for r in stream_wh.read("weather_daily").collect())
     assert got == expected
 
