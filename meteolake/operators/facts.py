@@ -98,6 +98,26 @@ def discarded_revisions(rows: DataFrame) -> DataFrame:
     return per_key.where(F.col("versions") > 1)
 
 
+def forecast_lead_error(rows: DataFrame) -> DataFrame:
+    """How far each run's high-temperature forecast is from the final one (the newest
+    run's value for that place and day), by lead time: the days from the run's date
+    (batch_id is the run as yyyymmddhh) to the forecast day. Shows how much accuracy
+    first-write-wins loading gives up. Per lead day: forecasts, mean and largest
+    absolute difference in degrees."""
+    facts = complete_facts(rows)
+    final = pick_per_key(facts, latest_run=True).select(*FACT_KEY, F.col("temperature_max").alias("final_max"))
+    run_day = F.to_date(F.substring(F.col("batch_id").cast("string"), 1, 8), "yyyyMMdd")
+    scored = facts.join(final, FACT_KEY).select(
+        F.datediff(F.to_date("weatherdate"), run_day).alias("lead_days"),
+        F.abs(F.col("temperature_max") - F.col("final_max")).alias("error"),
+    )
+    return scored.where(F.col("lead_days").isNotNull()).groupBy("lead_days").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.avg("error").alias("mean_abs_error"),
+        F.max("error").alias("max_abs_error"),
+    )
+
+
 def repeated_silver_rows(rows: DataFrame) -> DataFrame:
     """Distinct silver rows occurring more than once, with their number of copies."""
     cols = rows.columns
@@ -191,6 +211,20 @@ FROM facts GROUP BY location_id, weatherdate
 HAVING count(DISTINCT (temperature_max, temperature_min, precipitation_sum, wind_speed_max)) > 1
 """
 
+FORECAST_LEAD_ERROR_SQL = f"""
+WITH {_COMPLETE_SQL},
+final AS (SELECT location_id, weatherdate, temperature_max AS final_max FROM facts
+          QUALIFY row_number() OVER (PARTITION BY location_id, weatherdate
+              ORDER BY batch_id DESC, temperature_max, temperature_min, precipitation_sum, wind_speed_max) = 1),
+scored AS (SELECT CAST(f.weatherdate AS DATE) - CAST(strptime(substr(CAST(f.batch_id AS VARCHAR), 1, 8), '%Y%m%d') AS DATE)
+                    AS lead_days,
+                  abs(f.temperature_max - x.final_max) AS error
+           FROM facts f JOIN final x ON f.location_id = x.location_id AND f.weatherdate = x.weatherdate)
+SELECT CAST(lead_days AS INTEGER) AS lead_days, count(*) AS forecasts, avg(error) AS mean_abs_error,
+       max(error) AS max_abs_error
+FROM scored GROUP BY lead_days
+"""
+
 REPEATED_SILVER_ROWS_SQL = """
 SELECT location_id, city, weatherdate, temperature_max, temperature_min, precipitation_sum, wind_speed_max,
        batch_id, count(*) AS copies

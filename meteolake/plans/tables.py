@@ -114,6 +114,10 @@ def discarded_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return facts.discarded_revisions(read(spark, folder, "forecast_rows"))
 
 
+def forecast_lead_error(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.forecast_lead_error(read(spark, folder, "forecast_rows"))
+
+
 def repeated_silver_rows(spark: SparkSession, folder: str) -> DataFrame:
     return facts.repeated_silver_rows(read(spark, folder, "forecast_rows"))
 

@@ -38,6 +38,7 @@ CASES = [
     (tables.latest_forecast_per_day, facts.LATEST_FORECAST_PER_DAY_SQL),
     (tables.discarded_revisions, facts.DISCARDED_REVISIONS_SQL),
     (tables.repeated_silver_rows, facts.REPEATED_SILVER_ROWS_SQL),
+    (tables.forecast_lead_error, facts.FORECAST_LEAD_ERROR_SQL),
     (tables.active_cities, facts.ACTIVE_CITIES_SQL),
     (tables.fact_required_violations, constraints.FACT_REQUIRED_VIOLATIONS_SQL),
     (tables.place_required_violations, constraints.PLACE_REQUIRED_VIOLATIONS_SQL),
