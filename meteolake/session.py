@@ -21,10 +21,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 # Settings recommended for the jobs at scale; callers apply them when building a session.
+# Adaptive execution sizes shuffle partitions from measured map output (aiming at the
+# advisory size) and splits skewed join partitions; scan splits of 256 MiB keep tasks
+# few but short on large inputs. Broadcasts stay under Spark's own size threshold.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
+
+
+def apply_recommended(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """`builder` with :data:`RECOMMENDED_CONF` set."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
