@@ -30,7 +30,7 @@ DOCUMENT = {
     },
 }
 
-# Made-up seed places, as in the original register.
+# Made-up places for the test.
 SEED = [
     (1, "Frederick", "Maryland", "USA", 39.4143, 77.4105),
     (2, "Baltimore", "Maryland", "USA", 39.2905, 76.6104),
