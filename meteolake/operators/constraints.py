@@ -110,7 +110,8 @@ def place_flags(rows: DataFrame, locations: DataFrame, extra: list[Column] | Non
     before the register is consulted, so the join sees one row per group, not per day."""
     extra = extra or []
     flagged = _row_flags(rows, extra)
-    keys = ["batch_id", "location_id", *[c for c in flagged.columns if c not in ("batch_id", "location_id", "missing", "bad_dates")]]
+    extra_names = flagged.columns[2 : 2 + len(extra)]
+    keys = ["batch_id", "location_id", *extra_names]
     per_place = flagged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("missing").alias("missing"), F.sum("bad_dates").alias("bad_dates")
     )
