@@ -7,7 +7,6 @@ import datetime as dt
 import os
 import uuid
 
-import pytest
 from pyspark.sql import functions as F
 
 from meteolake.plans.jdbc_load import jdbc_load
