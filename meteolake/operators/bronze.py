@@ -55,6 +55,25 @@ def current_silver_rows(docs: DataFrame) -> DataFrame:
     return transform_documents(current_documents(docs))
 
 
+def run_time(batch_id: F.Column) -> F.Column:
+    """The time of a fetch run from its batch_id, written as yyyymmddhh."""
+    return F.to_timestamp_ntz(batch_id.cast("string"), F.lit("yyyyMMddHH"))
+
+
+def run_freshness(docs: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per registered place: the run of its newest stored document and how many hours
+    that run trails the newest run of all documents (both null for a place never
+    fetched). Documents are reduced to one row per place map-side; the newest run is a
+    single aggregate value."""
+    newest = docs.agg(F.max("batch_id")).first()[0]
+    per_place = docs.where(F.col("location_id").isNotNull()).groupBy("location_id").agg(
+        F.max("batch_id").alias("last_batch_id")
+    )
+    joined = locations.select("location_id").join(per_place, "location_id", "left")
+    behind = F.timestamp_diff("HOUR", run_time(F.col("last_batch_id")), run_time(F.lit(newest).cast("long")))
+    return joined.select("location_id", "last_batch_id", behind.cast("long").alias("hours_behind"))
+
+
 def stale_bronze_documents(docs: DataFrame, locations: DataFrame) -> DataFrame:
     """Current documents whose place was removed ('removed') or whose city differs from
     the register's ('renamed'; exact comparison)."""
@@ -120,3 +139,13 @@ WHERE daily IS NOT NULL AND daily.time IS NOT NULL AND daily.temperature_2m_max
   AND daily.temperature_2m_min IS NOT NULL AND daily.precipitation_sum IS NOT NULL
   AND daily.wind_speed_10m_max IS NOT NULL
 """
+
+RUN_FRESHNESS_SQL = """
+WITH last AS (SELECT location_id, max(batch_id) AS last_batch_id FROM forecast_docs
+              WHERE location_id IS NOT NULL GROUP BY location_id),
+newest AS (SELECT max(batch_id) AS b FROM forecast_docs)
+SELECT l.location_id, x.last_batch_id,
+       date_diff('hour', strptime(CAST(x.last_batch_id AS VARCHAR), '%Y%m%d%H'),
+                 strptime(CAST((SELECT b FROM newest) AS VARCHAR), '%Y%m%d%H')) AS hours_behind
+FROM locations l LEFT JOIN last x ON x.location_id = l.location_id
+"""

@@ -34,6 +34,10 @@ def current_silver_rows(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.current_silver_rows(read(spark, folder, "forecast_docs"))
 
 
+def run_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    return bronze.run_freshness(read(spark, folder, "forecast_docs"), read(spark, folder, "locations"))
+
+
 def tag_documents(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.tag_documents(read(spark, folder, "forecast_raw"))
 

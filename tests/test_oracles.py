@@ -18,6 +18,7 @@ CASES = [
     (tables.dropped_documents, flatten.DROPPED_DOCUMENTS_SQL),
     (tables.bronze_latest, bronze.BRONZE_LATEST_SQL),
     (tables.current_silver_rows, bronze.CURRENT_SILVER_ROWS_SQL),
+    (tables.run_freshness, bronze.RUN_FRESHNESS_SQL),
     (tables.document_names, bronze.DOCUMENT_NAMES_SQL),
     (tables.stale_bronze_documents, bronze.STALE_BRONZE_DOCUMENTS_SQL),
     (tables.fetch_failures, raw.FETCH_FAILURES_SQL),
