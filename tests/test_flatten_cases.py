@@ -110,6 +110,8 @@ def test_truncated_file_beside_good_one(spark, scratch_dir):
     docs = read_bronze(spark, os.path.join(scratch_dir, "bronze"))
     out = transform_documents(docs).collect()
     assert len(out) == 2 and {r.batch_id for r in out} == {2026123100}
+    inferred = read_bronze(spark, os.path.join(scratch_dir, "bronze"), infer_schema=True)
+    assert "timezone" in inferred.columns and transform_documents(inferred.where("daily IS NOT NULL")).count() == 2
 
 
 @pytest.mark.parametrize(
