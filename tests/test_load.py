@@ -188,6 +188,7 @@ def test_jdbc_load_matches_parquet_load(spark, scratch_dir):
         "dbtable", "locations").mode("append").save()
     rows = silver(spark, [row(1, "2026-12-31", 32.5, 1), row(1, "2026-12-31", 20.0, 2), row(2, "2027-01-01", 41.9, 2,
                           precip=None), row(99, "2027-01-01", 1.0, 3)])
+    assert db.read_table(spark, "locations", "location_id", partitions=2).rdd.getNumPartitions() == 2
     first = jdbc_load(spark, rows, db).collect()
     assert sorted((r.location_id, r.temperature_max, str(r.precipitation_sum)) for r in first) == [
         (1, 33, "0.0"), (2, 42, "nan")

@@ -51,3 +51,26 @@ def test_report_reads_only_needed_columns(spark):
     text = plan_text(tables.daily_report(spark, sf_dir("sf0.001")))
     assert "ReadSchema: struct<location_id:bigint,city:string,state_name:string>" in text
     assert "lat" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_per_key_winner_combines_before_the_shuffle(spark):
+    from meteolake.operators.facts import insert_if_absent
+
+    folder = sf_dir("sf0.001")
+    text = plan_text(insert_if_absent(read_table(spark, folder, "forecast_rows"), read_table(spark, folder, "weather_daily")))
+    assert "partial_min(struct(run" in text
+    assert "hashpartitioning(location_id" in text
+
+
+def test_stored_keys_read_only_for_loaded_months(spark, scratch_dir):
+    import os
+    import uuid
+
+    from meteolake.sources.warehouse import Warehouse
+
+    folder = sf_dir("sf0.001")
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), database=f"t_{uuid.uuid4().hex[:8]}")
+    wh.create_tables()
+    wh.append("weather_daily", read_table(spark, folder, "weather_daily"))
+    text = plan_text(wh.read("weather_daily", months=["2026-06"]).select("location_id", "weatherdate"))
+    assert "PartitionFilters: [isnotnull(weather_month" in text and "2026-06" in text

@@ -84,3 +84,20 @@ def test_replayed_load_inserts_nothing_and_keeps_ids_unique(spark, tmp_path_fact
     assert load_weather_daily(spark, silver, wh).inserted.count() == 0
     stored = wh.read("weather_daily").collect()
     assert len({r.weather_id for r in stored}) == len(stored) == first
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.sets(st.tuples(st.integers(1, 6), st.integers(1, 50), st.integers(1, 28)), min_size=1, max_size=120),
+    st.integers(1, 9),
+    st.integers(1, 10_000),
+)
+def test_ids_consecutive_and_ordered_by_run(spark, keys, partitions, first_id):
+    from meteolake.operators.ids import assign_consecutive_ids
+
+    df = spark.createDataFrame([(b, loc, d) for b, loc, d in keys], "batch_id long, location_id long, day int")
+    out = assign_consecutive_ids(df.repartition(partitions), ["batch_id", "location_id", "day"], first_id, "id").collect()
+    ordered = sorted(out, key=lambda r: r.id)
+    assert [r.id for r in ordered] == list(range(first_id, first_id + len(keys)))
+    assert all(a.batch_id <= b.batch_id for a, b in zip(ordered, ordered[1:]))
+    assert {(r.batch_id, r.location_id, r.day) for r in out} == keys
