@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.operators.constraints import length_violations, place_required_violations
-from meteolake.operators.ids import assign_consecutive_ids, next_id
+from meteolake.operators.ids import assign_consecutive_ids
 from meteolake.schemas import TEXT_LIMITS
 from meteolake.sources.warehouse import Warehouse
 
@@ -56,7 +56,7 @@ def seed_locations(spark: SparkSession, requests: DataFrame, warehouse: Warehous
     the register has no natural key."""
     warehouse.create_tables()
     accepted = accepted_requests(requests)
-    first_id = next_id(warehouse.read("locations"), "location_id")
+    first_id = warehouse.next_id("locations")
     numbered = assign_consecutive_ids(accepted, ["request_no"], first_id, "location_id").select(*SEEDED_COLUMNS)
     warehouse.append("locations", numbered)
     return SeedResult(accepted=numbered, rejected=rejected_requests(requests))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.operators.facts import complete_facts, pick_per_key
-from meteolake.operators.ids import assign_consecutive_ids, next_id
+from meteolake.operators.ids import assign_consecutive_ids
 from meteolake.schemas import FACT_COLUMNS, FACT_KEY, SILVER_MEASURES
 from meteolake.sources.warehouse import Warehouse, fact_month
 
@@ -65,13 +65,12 @@ def upsert_weather_daily(
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     load_time = load_time or now
     warehouse.create_tables()
-    stored = warehouse.read("weather_daily")
     winners = latest_winners(silver, warehouse.read("locations")).checkpoint(eager=True)
     # Only months holding a winner can change: join those partitions, pass the rest on.
     months = [r[0] for r in winners.select(fact_month(F.col("weatherdate"))).distinct().collect()]
     touched = warehouse.read("weather_daily", months=months)
     untouched = warehouse.read("weather_daily", months=months, other_months=True).withColumn("updated", F.lit(False))
-    merged, added = merge_facts(touched, winners, next_id(stored, "weather_id"), load_time)
+    merged, added = merge_facts(touched, winners, warehouse.next_id("weather_daily"), load_time)
     merged = merged.unionByName(untouched)
     merged = merged.checkpoint(eager=True)
     counts = merged.agg(
@@ -81,7 +80,7 @@ def upsert_weather_daily(
     inserted = added.count()
     warehouse.replace("weather_daily", merged.select(*FACT_COLUMNS))
     log = spark.createDataFrame(
-        [(next_id(warehouse.read("etl_run_log"), "run_id"), "weather_upsert", now, load_time, "success",
+        [(warehouse.next_id("etl_run_log"), "weather_upsert", now, load_time, "success",
           int(inserted), int(counts["updated"] or 0), None)],
         warehouse.read("etl_run_log").schema,
     )

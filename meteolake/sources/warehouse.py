@@ -15,7 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,11 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 
 MONTH_COLUMN = "weather_month"
 
+# The surrogate key of each table. Its largest value is kept in a mark beside the table,
+# raised by every write through this class, so finding the next id reads one small file
+# instead of the whole key column.
+ID_COLUMNS = {"locations": "location_id", "weather_daily": "weather_id", "etl_run_log": "run_id"}
+
 
 def fact_month(weatherdate: Column) -> Column:
     """The 'yyyy-MM' month of a TIMESTAMP_NTZ day, independent of the session time zone."""
@@ -63,6 +68,50 @@ class Warehouse:
     def _pointer(self, table: str) -> str:
         return f"{self.root}/{table}/_current"
 
+    def _mark(self, table: str) -> str:
+        return f"{self.root}/{table}/_id_mark"
+
+    def _read_mark(self, table: str) -> int | None:
+        try:
+            rows = self.spark.read.text(self._mark(table)).collect()
+        except Exception:
+            return None
+        return int(rows[-1].value) if rows else None
+
+    def _write_mark(self, table: str, top: int) -> None:
+        self.spark.createDataFrame([(str(int(top)),)], "value string").coalesce(1).write.mode("overwrite").text(
+            self._mark(table)
+        )
+
+    def next_id(self, table: str) -> int:
+        """One above the largest id stored in `table` (1 when empty). Read from the
+        table's id mark; a table written before marks existed is scanned once and
+        marked."""
+        top = self._read_mark(table)
+        if top is None:
+            top = self.read(table).agg(F.max(ID_COLUMNS[table])).first()[0]
+            if top is None:
+                return 1
+            self._write_mark(table, top)
+        return int(top) + 1
+
+    def _observe_ids(self, table: str, rows: DataFrame) -> tuple[DataFrame, Observation]:
+        seen = Observation(f"ids_{table}_{uuid.uuid4().hex[:8]}")
+        return rows.observe(seen, F.max(ID_COLUMNS[table]).alias("top")), seen
+
+    def _raise_mark(self, table: str, seen: Observation, replace: bool = False) -> None:
+        try:
+            top = seen.get.get("top")
+        except Exception:
+            # No metrics from the write (adaptive execution drops the observed plan when
+            # it is empty): take the maximum from the table itself instead.
+            top = self.read(table).agg(F.max(ID_COLUMNS[table])).first()[0]
+            replace = True
+        if top is None:
+            return
+        current = None if replace else self._read_mark(table)
+        self._write_mark(table, top if current is None else max(current, int(top)))
+
     def path(self, table: str) -> str:
         """The folder holding the table's current version, as this object last saw it
         (read once from the table's pointer, then kept until :meth:`replace` moves it)."""
@@ -128,10 +177,11 @@ class Warehouse:
         """Add rows to the table as new files in one write job. Partitioned rows are first
         clustered by partition value with a rebalance, so each partition gets files from
         few tasks, while adaptive execution still splits a partition that is large."""
-        rows = self._with_partition(table, rows)
+        rows, seen = self._observe_ids(table, self._with_partition(table, rows))
         if table in PARTITIONS:
             rows = rows.hint("rebalance", PARTITIONS[table][0])
         self._writer(table, rows).mode("append").parquet(self.path(table))
+        self._raise_mark(table, seen)
         self._refresh(table)
 
     def replace(self, table: str, rows: DataFrame) -> str:
@@ -139,7 +189,8 @@ class Warehouse:
         rewriting the table's pointer and catalog location. Returns the new folder."""
         version = f"v{uuid.uuid4().hex}"
         target = f"{self.root}/{table}/{version}"
-        self._writer(table, self._with_partition(table, rows)).mode("errorifexists").parquet(target)
+        rows, seen = self._observe_ids(table, self._with_partition(table, rows))
+        self._writer(table, rows).mode("errorifexists").parquet(target)
         self.spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
             self._pointer(table)
         )
@@ -148,6 +199,7 @@ class Warehouse:
         if self.spark.catalog.tableExists(qualified):
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{target}'")
             self._refresh(table)
+        self._raise_mark(table, seen, replace=True)
         return target
 
 
