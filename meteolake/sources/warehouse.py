@@ -64,6 +64,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database
         self._versions: dict[str, str] = {}
+        self._marks: dict[str, int] = {}
 
     def _pointer(self, table: str) -> str:
         return f"{self.root}/{table}/_current"
@@ -72,16 +73,22 @@ class Warehouse:
         return f"{self.root}/{table}/_id_mark"
 
     def _read_mark(self, table: str) -> int | None:
-        try:
-            rows = self.spark.read.text(self._mark(table)).collect()
-        except Exception:
-            return None
-        return int(rows[-1].value) if rows else None
+        """The table's id mark, read once and then kept with the writes this object makes."""
+        if table not in self._marks:
+            try:
+                rows = self.spark.read.text(self._mark(table)).collect()
+            except Exception:
+                return None
+            if not rows:
+                return None
+            self._marks[table] = int(rows[-1].value)
+        return self._marks[table]
 
     def _write_mark(self, table: str, top: int) -> None:
         self.spark.createDataFrame([(str(int(top)),)], "value string").coalesce(1).write.mode("overwrite").text(
             self._mark(table)
         )
+        self._marks[table] = int(top)
 
     def next_id(self, table: str) -> int:
         """One above the largest id stored in `table` (1 when empty). Read from the
