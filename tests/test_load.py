@@ -195,3 +195,14 @@ def test_jdbc_load_matches_parquet_load(spark, scratch_dir):
     ]
     assert first[0].weatherdate in (dt.datetime(2026, 12, 31), dt.datetime(2027, 1, 1))
     assert jdbc_load(spark, rows, db).count() == 0
+
+
+def test_reset_drops_catalog_entries_and_keeps_data(spark, scratch_dir):
+    wh = warehouse(spark, scratch_dir)
+    qualified = f"{wh.database}.locations"
+    assert spark.table(qualified).count() == 2
+    spark.sql(f"DROP TABLE {qualified}")
+    assert not spark.catalog.tableExists(qualified)
+    wh.create_tables(reset=True)
+    assert spark.catalog.tableExists(qualified) and spark.table(qualified).count() == 2
+    assert wh.next_id("locations") == 3
