@@ -101,3 +101,38 @@ def test_ids_consecutive_and_ordered_by_run(spark, keys, partitions, first_id):
     assert [r.id for r in ordered] == list(range(first_id, first_id + len(keys)))
     assert all(a.batch_id <= b.batch_id for a, b in zip(ordered, ordered[1:]))
     assert {(r.batch_id, r.location_id, r.day) for r in out} == keys
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(st.tuples(st.integers(1, 3), st.integers(1, 6), measure.filter(lambda v: v is not None),
+                       st.integers(1, 5)), min_size=2, max_size=20),
+    st.lists(st.integers(1, 19), min_size=1, max_size=3),
+)
+def test_incremental_equals_batch_for_any_in_order_split(spark, tmp_path_factory, rows, cuts):
+    from meteolake.streaming.ingest import incremental_ingest
+
+    root = str(tmp_path_factory.mktemp("stream"))
+    places = [(i, f"P{i}", "S", "C", 0.0, 0.0) for i in (1, 2)]
+    # Place 3 is not registered, so runs holding it are refused whole.
+    silver_rows = sorted(
+        [(loc, "P", f"2026-01-{d:02d}", t, t - 10, 0.0, 5.0, b) for loc, d, t, b in rows], key=lambda r: r[-1]
+    )
+
+    def fresh(name):
+        wh = Warehouse(spark, os.path.join(root, name), database=f"p_{uuid.uuid4().hex[:8]}")
+        wh.create_tables()
+        wh.append("locations", spark.createDataFrame(places, LOCATIONS_SCHEMA))
+        return wh
+
+    batch = fresh("batch")
+    expected = sorted(tuple(r)[1:7] for r in load_weather_daily(spark, spark.createDataFrame(silver_rows, SILVER_SCHEMA),
+                                                                 batch).inserted.collect())
+    streamed = fresh("stream")
+    landing, checkpoint = os.path.join(root, "landing"), os.path.join(root, "ckpt")
+    bounds = [0, *sorted({c for c in cuts if c < len(silver_rows)}), len(silver_rows)]
+    for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        if a < b:
+            spark.createDataFrame(silver_rows[a:b], SILVER_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        incremental_ingest(spark, landing, streamed, checkpoint, flush=i == len(bounds) - 2)
+    assert sorted(tuple(r)[1:7] for r in streamed.read("weather_daily").collect()) == expected
