@@ -6,18 +6,15 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for reliable checkpoints.
-
-    Read from the session (``spark.checkpoint.dir`` or the context's checkpoint folder);
-    jobs never pick a machine-local folder themselves."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir() or configured
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster before running this job")
+    """The shared folder for reliable checkpoints and intermediate tables.
+
+    The cluster names it in ``spark.checkpoint.dir``. Where that is unset, a folder under the
+    session's warehouse is set, which every executor reaches as well."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        context.setCheckpointDir(named or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
+    return context.getCheckpointDir()
 
 
 # Settings recommended for the jobs at scale; callers apply them when building a session.
