@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from meteolake.llm.storage import stored
 
@@ -18,7 +19,7 @@ BIN_BITS = 12
 PLAN = "source string, source_size long, target double, whole int, cut long, extra_id long"
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def word_count(texts: pa.Array) -> pa.Array:
     """Number of words: runs of characters other than ASCII white space; null has none."""
     return pc.fill_null(pc.count_substring_regex(texts, r"[^\x20\x09-\x0D]+"), 0).cast(pa.int64())
