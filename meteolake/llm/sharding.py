@@ -41,18 +41,18 @@ def shard_documents(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(
         "doc_id",
+        F.lit(0).alias("everything"),
         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("stratum"),
         F.xxhash64(F.lit(seed), "doc_id").alias("shuffled"),
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
     )
+    rows = stored(rows, "document-keys")  # counts and places must come from the same rows
     bin_of = F.shiftright(F.col("shuffled"), 64 - BINS.bit_length() + 1)
     ranked = _numbered(rows, ["stratum"], bin_of, ["shuffled", "doc_id", "text_crc32"], "rank")
     fraction = (F.col("rank") + 0.5) / F.col("rank_of")
-    ranked = stored(ranked.withColumns({"fraction": fraction, "everything": F.lit(0)}), "ranked-documents")
-
     order = ["fraction", "stratum", "rank"]
-    placed = _numbered(ranked, ["everything"], F.floor(F.col("fraction") * BINS), order, "place")
+    placed = _numbered(ranked.withColumn("fraction", fraction), ["everything"], F.floor(F.col("fraction") * BINS), order, "place")
     shard = F.expr(f"cast(place * {shards} div place_of as int)")
     begin = F.expr(f"(shard * place_of + {shards - 1}) div {shards}")
     return placed.withColumn("shard", shard).select("doc_id", "size", "text_crc32", "shard", (F.col("place") - begin).alias("slot"))
