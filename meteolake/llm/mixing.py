@@ -87,13 +87,13 @@ def _sized(docs: DataFrame, seed: int) -> DataFrame:
 
 def _times(shuffled: Column, doc_id: Column) -> Column:
     """How often a row is taken, given its source's row of the plan."""
-    once_more = (shuffled < F.col("plan.cut")) | (doc_id == F.col("plan.extra_id"))
-    return F.col("plan.whole") + F.coalesce(once_more, F.lit(False)).cast("int")
+    once_more = (shuffled < F.col("_mixture_plan.cut")) | (doc_id == F.col("_mixture_plan.extra_id"))
+    return F.col("_mixture_plan.whole") + F.coalesce(once_more, F.lit(False)).cast("int")
 
 
 def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    plan = plan.select(F.struct("*").alias("plan"))
-    return rows.join(plan, rows["source"].cast("string").eqNullSafe(F.col("plan.source")))
+    plan = plan.select(F.struct("*").alias("_mixture_plan"))
+    return rows.join(plan, rows["source"].cast("string").eqNullSafe(F.col("_mixture_plan.source")))
 
 
 def mixture(docs: DataFrame, weights: dict, max_epochs: float = 3.0, seed: int = 0) -> DataFrame:
@@ -106,7 +106,7 @@ def mixture(docs: DataFrame, weights: dict, max_epochs: float = 3.0, seed: int =
     rows = _with_plan(sized, _plan(sized, weights, max_epochs))
     times = _times(sized["shuffled"], sized["doc_id"])
     return rows.select(
-        "doc_id", "size", "plan.source_size", "plan.target", times.alias("times"), (times * F.col("size")).alias("taken")
+        "doc_id", "size", "_mixture_plan.source_size", "_mixture_plan.target", times.alias("times"), (times * F.col("size")).alias("taken")
     )
 
 
