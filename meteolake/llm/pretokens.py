@@ -7,6 +7,7 @@ pre-token, so each space-separated word can be looked up as a whole."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,32 +20,42 @@ from meteolake.llm.text_arrays import ranges
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+class Recent:
+    """Remembers the results of `make` for the keys used lately: `limit` to twice as many."""
+
+    def __init__(self, make: Callable[[list[str]], list[bytes]], limit: int):
+        self.make, self.limit = make, limit
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def of(self, keys: list[str]) -> list[bytes]:
+        if len(self.recent) > self.limit:
+            self.recent, self.older = {}, self.recent
+        new = []
+        for key in dict.fromkeys(keys):
+            if key not in self.recent:
+                if key in self.older:
+                    self.recent[key] = self.older[key]
+                else:
+                    new.append(key)
+        self.recent.update(zip(new, self.make(new) if new else []))
+        return list(map(self.recent.__getitem__, keys))
+
+
 class PretokenEncoder:
     """Encodes columns of text; `encode_pieces` gives the ids of each pre-token it is handed.
 
-    Ids are kept as little-endian 32-bit bytes. At most `limit` words and as many
-    pre-tokens are remembered; then the memory is emptied and fills again."""
+    Ids are kept as little-endian 32-bit bytes."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], limit: int = 600_000):
-        self.encode_pieces, self.limit = encode_pieces, limit
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], limit: int = 150_000):
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.pieces = Recent(encode_pieces, limit)
+        self.words = Recent(self._split_and_encode, limit)
 
     def _split_and_encode(self, texts: list[str]) -> list[bytes]:
         split = [self.split(t) for t in texts]
-        if len(self.pieces) > self.limit:
-            self.pieces.clear()
-        new = list({p for pieces in split for p in pieces if p not in self.pieces})
-        self.pieces.update(zip(new, self.encode_pieces(new)))
-        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        if len(self.words) > self.limit:
-            self.words.clear()
-        new = [w for w in dict.fromkeys(words) if w not in self.words]
-        self.words.update(zip(new, self._split_and_encode(new)))
-        return list(map(self.words.__getitem__, words))
+        ids = iter(self.pieces.of([p for pieces in split for p in pieces]))
+        return [b"".join(islice(ids, len(pieces))) for pieces in split]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the offsets at which each text's ids begin and end.
@@ -64,8 +75,8 @@ class PretokenEncoder:
         blank[offsets[:-1]] = False
         whole = np.add.reduceat(blank, offsets[:-1], dtype=np.int64) > 0 if len(texts) else np.zeros(0, bool)
         firsts = [distinct[c] for c in code[offsets[:-1]]]
-        entries = self._encode_words([" " + w for w in distinct])
-        entries += self._encode_words(firsts)
+        entries = self.words.of([" " + w for w in distinct])
+        entries += self.words.of(firsts)
         entries += self._split_and_encode(texts.filter(pa.array(whole)).to_pylist())
         entries.append(b"")
         code[np.repeat(whole, np.diff(offsets))] = len(entries) - 1

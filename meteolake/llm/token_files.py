@@ -22,7 +22,7 @@ from meteolake.llm.pretokens import PretokenEncoder
 from meteolake.llm.text_arrays import slices
 from meteolake.llm.word_packing import BLOCK, pack, unpack
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 FILE_SCHEMA = "file_no int, doc_id long, start_in_file long, n_tokens long, block_words array<int>, words binary"
 IDS_SCHEMA = "file_no int, doc_id long, start_in_file long, ids array<long>"
 DIGEST_SCHEMA = "file_no int, doc_id long, start_in_file long, n_tokens long, ids_crc32 long"
