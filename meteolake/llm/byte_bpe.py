@@ -21,7 +21,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 from meteolake.llm.pretokens import PretokenEncoder
 from meteolake.llm.text_arrays import ranges, slices
 
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 1 << 20
 # One letter per byte value, none of which sentencepiece treats as white space.
 BYTE_CHARS = {b: chr(0x100 + b) for b in range(256)}
 

@@ -21,7 +21,7 @@ from meteolake.llm.text_arrays import BASE, slices
 
 BITS = 16
 ORDERS = (1, 2, 3)
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 UNDETERMINED = "und"
 
 

@@ -19,7 +19,7 @@ from meteolake.llm.dart_hash import signatures
 from meteolake.llm.storage import stored
 from meteolake.llm.text_arrays import BASE, mix, slices, span_hashes, text_bytes, word_spans
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 IS_WORD = ~np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20])
 SIGNED = "doc_id long, class long, bands array<long>"
 SETS = "class long, shingles array<int>"

@@ -47,7 +47,7 @@ class PretokenEncoder:
 
     Ids are kept as little-endian 32-bit bytes."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], limit: int = 150_000):
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], limit: int = 100_000):
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.pieces = Recent(encode_pieces, limit)
         self.words = Recent(self._split_and_encode, limit)

@@ -19,7 +19,7 @@ from meteolake.llm.ftrl import Ftrl
 from meteolake.llm.text_arrays import BASE, mix, slices, span_hashes, text_bytes, word_spans
 
 BITS = 20
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 # Letters, digits and all bytes of characters beyond ASCII make up words.
 IS_WORD = np.array([chr(b).isalnum() or b >= 0x80 for b in range(256)])
 
