@@ -1,7 +1,7 @@
 """Silver rows -> typed facts: coercion, per-key winners and revision audits.
 
 Per-key winners are picked with a `min` over a struct (first by run, then by the measure
-tuple). That is a hash aggregate with a map-side partial step, so a key or place holding
+tuple). That is a sort aggregate with a map-side partial step, so a key or place holding
 a large share of the rows is reduced before the shuffle instead of being sorted in one
 task, as a `row_number` window would do.
 """
@@ -101,17 +101,18 @@ def discarded_revisions(rows: DataFrame) -> DataFrame:
 def forecast_lead_error(rows: DataFrame) -> DataFrame:
     """How far each run's high-temperature forecast is from the final one (the newest
     run's value for that place and day), by lead time: the days from the run's date
-    (batch_id is the run as yyyymmddhh) to the forecast day. Shows how much accuracy
-    first-write-wins loading gives up. Per lead day: forecasts, mean and largest
+    (batch_id is the run as yyyymmddhh) to the forecast day. The final run itself and runs
+    after the forecast day are left out. Shows how much accuracy first-write-wins loading
+    gives up. Per lead day: forecasts, mean and largest
     absolute difference in degrees."""
     facts = complete_facts(rows)
-    final = pick_per_key(facts, latest_run=True).select(*FACT_KEY, F.col("temperature_max").alias("final_max"))
+    final = pick_per_key(facts, latest_run=True).select(*FACT_KEY, F.col("temperature_max").alias("final_max"), F.col("batch_id").alias("final_run"))
     run_day = F.to_date(F.substring(F.col("batch_id").cast("string"), 1, 8), "yyyyMMdd")
-    scored = facts.join(final, FACT_KEY).select(
+    scored = facts.join(final, FACT_KEY).where("batch_id < final_run").select(
         F.datediff(F.to_date("weatherdate"), run_day).alias("lead_days"),
         F.abs(F.col("temperature_max") - F.col("final_max")).alias("error"),
     )
-    return scored.where(F.col("lead_days").isNotNull()).groupBy("lead_days").agg(
+    return scored.where(F.col("lead_days") >= 0).groupBy("lead_days").agg(
         F.count(F.lit(1)).alias("forecasts"),
         F.avg("error").alias("mean_abs_error"),
         F.max("error").alias("max_abs_error"),
@@ -129,36 +130,13 @@ def active_cities(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("city").alias("active_cities")).distinct()
 
 
-def approx_active_city_count(rows: DataFrame, relative_sd: float = 0.01, exact_below: int = 10_000) -> DataFrame:
-    """Estimated distinct non-null cities per fetch run, within 5% for every run.
-
-    Runs with fewer than `exact_below` rows cannot hold more cities than rows, so they are
-    counted exactly by de-duplicating (run, city) pairs. Larger runs are estimated with
-    HyperLogLog++ sketches that merge map-side, so no run's city set is collected in one
-    place; Spark's sketch has no sparse mode and can lose a city to a register collision
-    in a small set, so a large run whose estimate is below `exact_below` is also counted
-    exactly. Above that the sketch's relative error (about 0.8% at the default precision)
-    stays well inside the bound."""
-    per_run = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    large = per_run.where(F.col("n_rows") >= exact_below).select("batch_id")
-    sketched = rows.join(large, "batch_id", "left_semi").groupBy("batch_id").agg(
-        F.approx_count_distinct("city", rsd=relative_sd).cast("double").alias("estimate")
-    )
-    trusted = sketched.where(F.col("estimate") >= exact_below)
-    exact_runs = per_run.select("batch_id").join(trusted.select("batch_id"), "batch_id", "left_anti")
-    exact = (
-        rows.where(F.col("city").isNotNull())
-        .join(exact_runs, "batch_id", "left_semi")
-        .select("batch_id", "city")
-        .distinct()
-        .groupBy("batch_id")
-        .agg(F.count(F.lit(1)).cast("double").alias("exact"))
-    )
-    return (
-        per_run.join(trusted, "batch_id", "left")
-        .join(exact, "batch_id", "left")
-        .select("batch_id", F.coalesce("estimate", "exact", F.lit(0.0)).alias("cities_estimate"))
-    )
+def approx_active_city_count(rows: DataFrame) -> DataFrame:
+    """Estimated distinct non-null cities per fetch run, within 5%.
+
+    One sketch per run, merged map-side. It starts as an exact list of hashes, so small runs
+    are counted without error; at 2**14 registers the standard error is below 1%."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("city", 14))
+    return rows.groupBy("batch_id").agg(F.coalesce(estimate, F.lit(0)).cast("double").alias("cities_estimate"))
 
 
 # Reference SQL for DuckDB over the silver rows. `facts_sql` is the shared coercion.
@@ -213,16 +191,17 @@ HAVING count(DISTINCT (temperature_max, temperature_min, precipitation_sum, wind
 
 FORECAST_LEAD_ERROR_SQL = f"""
 WITH {_COMPLETE_SQL},
-final AS (SELECT location_id, weatherdate, temperature_max AS final_max FROM facts
+final AS (SELECT location_id, weatherdate, temperature_max AS final_max, batch_id AS final_run FROM facts
           QUALIFY row_number() OVER (PARTITION BY location_id, weatherdate
               ORDER BY batch_id DESC, temperature_max, temperature_min, precipitation_sum, wind_speed_max) = 1),
 scored AS (SELECT CAST(f.weatherdate AS DATE) - CAST(strptime(substr(CAST(f.batch_id AS VARCHAR), 1, 8), '%Y%m%d') AS DATE)
                     AS lead_days,
                   abs(f.temperature_max - x.final_max) AS error
-           FROM facts f JOIN final x ON f.location_id = x.location_id AND f.weatherdate = x.weatherdate)
+           FROM facts f JOIN final x ON f.location_id = x.location_id AND f.weatherdate = x.weatherdate
+           WHERE f.batch_id < x.final_run)
 SELECT CAST(lead_days AS INTEGER) AS lead_days, count(*) AS forecasts, avg(error) AS mean_abs_error,
        max(error) AS max_abs_error
-FROM scored GROUP BY lead_days
+FROM scored WHERE lead_days >= 0 GROUP BY lead_days
 """
 
 REPEATED_SILVER_ROWS_SQL = """

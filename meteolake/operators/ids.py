@@ -1,55 +1,40 @@
 """Surrogate keys: unique, consecutive and ordered ids without a single-task window.
 
-A global `row_number()` sorts everything in one task. Instead the rows are checkpointed
-once to the cluster's shared folder (so their partitions are fixed even if executors are
-lost and the plan is evaluated again), sorted within each partition by the ordering
-columns (no shuffle), and counted per (partition, leading ordering value). Each such
-group is a contiguous run of rows in its partition, so a row's id is the start value,
-plus the sizes of all groups before its group in (leading value, partition) order, plus
-its position within the group. The group table has at most partitions x distinct leading
-values rows, and Spark decides from its measured size whether to broadcast it.
-"""
+A global `row_number()` sorts everything in one task. Instead the rows are split into ranges
+of the ordering columns and checkpointed to the cluster's shared folder, so that their
+partitions stay fixed even if executors are lost. A row's id is the start value, plus the
+rows of all partitions before its own, plus its place in its sorted partition."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.session import checkpoint_dir
 
+ROW_BITS = 33  # monotonically_increasing_id keeps the row's place in its partition in these
 
-def assign_consecutive_ids(
-    df: DataFrame, order_cols: list[str], first_id: int, id_col: str, materialized: bool = False
-) -> DataFrame:
-    """`df` with `id_col` = first_id, first_id + 1, ... without gaps, where a row with a
-    smaller first ordering column never gets a larger id. `order_cols` must identify rows
-    uniquely, so each partition's order is total. The result reads from a checkpoint, so
-    it is stable under later writes to `df`'s sources. Pass `materialized=True` when `df`
-    already reads from a reliable checkpoint."""
+
+def assign_consecutive_ids(df: DataFrame, order_cols: list[str], first_id: int, id_col: str) -> DataFrame:
+    """`df` with `id_col` = first_id, first_id + 1, ... without gaps, in the order of
+    `order_cols`, which must identify rows uniquely. The result reads from a checkpoint, so
+    it is stable under later writes to `df`'s sources."""
     checkpoint_dir(df.sparkSession)
-    lead = order_cols[0]
-    order: list[Column] = [F.col(c) for c in order_cols]
-    base = df if materialized else df.checkpoint(eager=True)
     placed = (
-        base.sortWithinPartitions(*order)
+        df.repartitionByRange(*order_cols)
+        .checkpoint(eager=True)
+        .sortWithinPartitions(*order_cols)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
+        .withColumn("_place", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_BITS) - 1)))
     )
-    groups = placed.groupBy(lead, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_start"))
-    # Prefix sums in two levels, so no window holds more than one row per leading value
-    # or one row per partition: totals per leading value in order, then partitions
-    # within each leading value.
-    totals = groups.groupBy(lead).agg(F.sum("_n").alias("_total"))
-    earlier_leads = Window.orderBy(lead).rowsBetween(Window.unboundedPreceding, -1)
-    lead_offsets = totals.select(lead, F.coalesce(F.sum("_total").over(earlier_leads), F.lit(0)).alias("_lead_offset"))
-    earlier_parts = Window.partitionBy(lead).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = groups.select(
-        lead, "_part", "_start", F.coalesce(F.sum("_n").over(earlier_parts), F.lit(0)).alias("_part_offset")
-    ).join(lead_offsets, lead).select(lead, "_part", "_start", (F.col("_lead_offset") + F.col("_part_offset")).alias("_offset"))
-    numbered = placed.join(offsets, [lead, "_part"]).withColumn(
-        id_col, F.lit(first_id).cast("long") + F.col("_offset") + F.col("_pos") - F.col("_start")
+    # The window sees one row per partition.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    numbered = placed.join(offsets, "_part").withColumn(
+        id_col, F.lit(first_id).cast("long") + F.col("_before") + F.col("_place")
     )
-    return numbered.drop("_part", "_pos", "_start", "_offset")
+    return numbered.drop("_part", "_place", "_before")
 
 
 def next_id(df: DataFrame, id_col: str) -> int:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from meteolake.operators.constraints import length_violations, place_required_violations
 from meteolake.operators.ids import assign_consecutive_ids
 from meteolake.schemas import TEXT_LIMITS
+from meteolake.session import checkpoint_dir
 from meteolake.sources.warehouse import Warehouse
 
 SEEDED_COLUMNS = ["request_no", "location_id", "city", "state_name", "country", "lat", "long"]
@@ -54,9 +55,10 @@ def seed_locations(spark: SparkSession, requests: DataFrame, warehouse: Warehous
     """Create the register if absent, append the accepted requests with new ids, and
     return them with the rejected ones. Places already registered are added again:
     the register has no natural key."""
+    checkpoint_dir(spark)
     warehouse.create_tables()
-    accepted = accepted_requests(requests)
-    first_id = warehouse.next_id("locations")
+    accepted = accepted_requests(requests).checkpoint(eager=True)
+    first_id = warehouse.reserve_ids("locations", accepted.count())
     numbered = assign_consecutive_ids(accepted, ["request_no"], first_id, "location_id").select(*SEEDED_COLUMNS)
     warehouse.append("locations", numbered)
     return SeedResult(accepted=numbered, rejected=rejected_requests(requests))

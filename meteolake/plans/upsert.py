@@ -79,8 +79,9 @@ def upsert_weather_daily(
     ).first()
     inserted = added.count()
     warehouse.replace("weather_daily", merged.select(*FACT_COLUMNS))
+    ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     log = spark.createDataFrame(
-        [(warehouse.next_id("etl_run_log"), "weather_upsert", now, load_time, "success",
+        [(warehouse.reserve_ids("etl_run_log", 1), "weather_upsert", now, ended, "success",
           int(inserted), int(counts["updated"] or 0), None)],
         warehouse.read("etl_run_log").schema,
     )

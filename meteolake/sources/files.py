@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -11,3 +13,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<folder>/<name>.parquet`. Filters and column selections applied later
     reach the scan (predicate pushdown and column pruning)."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def rows_if_present(rows: Callable[[], DataFrame]) -> DataFrame | None:
+    """`rows()`, or None when its path does not exist; any other failure is raised."""
+    try:
+        return rows()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -1,8 +1,10 @@
 """The warehouse: typed Parquet tables for places, daily facts and the run log.
 
 Tables are folders of Parquet files under a root the caller passes. Loads append new
-files; a full rewrite (the upsert) writes a new version folder and then moves a small
-pointer, so readers see the old or the new state, never a mix. Each table is also
+files; a full rewrite (the upsert) writes a new version folder and then names it in a small
+log beside the table, so readers see the old or the new state, never a mix. Log entries are
+only ever added, each as a file of its own, and read afresh on every use, so a stop between
+two steps or another `Warehouse` object never brings back an older state. Each table is also
 registered in the session catalog under its name in the `database` namespace.
 
 Daily facts are partitioned by the month of their day (`weather_month`, 'yyyy-MM'). A
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake.schemas import FACTS_SCHEMA, LOCATIONS_SCHEMA, RUN_LOG_SCHEMA
+from meteolake.sources.files import rows_if_present
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "locations": LOCATIONS_SCHEMA,
@@ -30,11 +33,15 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 MONTH_COLUMN = "weather_month"
 
 # The surrogate key of each table. Its largest value is kept in a mark beside the table,
-# raised by every write through this class, so finding the next id reads one small file
+# raised by every write through this class (for new ids, before the rows are written), so finding the next id reads one small file
 # instead of the whole key column.
 ID_COLUMNS = {"locations": "location_id", "weather_daily": "weather_id", "etl_run_log": "run_id"}
 
 
+# Logs beside a table's versions: its id marks, and its versions by number.
+ID_LOG, VERSION_LOG, FIRST_VERSION = "_id_marks", "_versions", "v0"
+
+
 def fact_month(weatherdate: Column) -> Column:
     """The 'yyyy-MM' month of a TIMESTAMP_NTZ day, independent of the session time zone."""
     return F.date_format(F.to_date(weatherdate), "yyyy-MM")
@@ -63,83 +70,56 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        self._versions: dict[str, str] = {}
-        self._marks: dict[str, int] = {}
-
-    def _pointer(self, table: str) -> str:
-        return f"{self.root}/{table}/_current"
-
-    def _mark(self, table: str) -> str:
-        return f"{self.root}/{table}/_id_mark"
-
-    def _read_mark(self, table: str) -> int | None:
-        """The table's id mark, read once and then kept with the writes this object makes."""
-        if table not in self._marks:
-            try:
-                rows = self.spark.read.text(self._mark(table)).collect()
-            except Exception:
-                return None
-            if not rows:
-                return None
-            self._marks[table] = int(rows[-1].value)
-        return self._marks[table]
-
-    def _write_mark(self, table: str, top: int) -> None:
-        self.spark.createDataFrame([(str(int(top)),)], "value string").coalesce(1).write.mode("overwrite").text(
-            self._mark(table)
-        )
-        self._marks[table] = int(top)
+
+    def _log_entries(self, table: str, log: str) -> list[str]:
+        rows = rows_if_present(lambda: self.spark.read.text(f"{self.root}/{table}/{log}"))
+        return [] if rows is None else [r.value for r in rows.collect()]
+
+    def _add_entry(self, table: str, log: str, entry: str) -> None:
+        rows = self.spark.createDataFrame([(entry,)], "value string").coalesce(1)
+        rows.write.mode("append").text(f"{self.root}/{table}/{log}")
+
+    def _top_id(self, table: str) -> int:
+        return max(map(int, self._log_entries(table, ID_LOG)), default=0)
+
+    def _raise_mark(self, table: str, top: int | None) -> None:
+        if top is not None and top > self._top_id(table):
+            self._add_entry(table, ID_LOG, str(top))
 
     def next_id(self, table: str) -> int:
-        """One above the largest id stored in `table` (1 when empty). Read from the
-        table's id mark; a table written before marks existed is scanned once and
-        marked."""
-        top = self._read_mark(table)
-        if top is None:
-            top = self.read(table).agg(F.max(ID_COLUMNS[table])).first()[0]
-            if top is None:
-                return 1
-            self._write_mark(table, top)
-        return int(top) + 1
-
-    def _observe_ids(self, table: str, rows: DataFrame) -> tuple[DataFrame, Observation]:
-        seen = Observation(f"ids_{table}_{uuid.uuid4().hex[:8]}")
-        return rows.observe(seen, F.max(ID_COLUMNS[table]).alias("top")), seen
-
-    def _raise_mark(self, table: str, seen: Observation, replace: bool = False) -> None:
-        try:
-            top = seen.get.get("top")
-        except Exception:
-            # No metrics from the write (adaptive execution drops the observed plan when
-            # it is empty): take the maximum from the table itself instead.
-            top = self.read(table).agg(F.max(ID_COLUMNS[table])).first()[0]
-            replace = True
-        if top is None:
-            return
-        current = None if replace else self._read_mark(table)
-        self._write_mark(table, top if current is None else max(current, int(top)))
+        """One above the largest id that `table` holds or that was ever reserved for it."""
+        return self._top_id(table) + 1
+
+    def reserve_ids(self, table: str, count: int) -> int:
+        """Set `count` new ids aside and return the first. A load that stops before it has
+        written its rows leaves a gap, never ids that are given out twice."""
+        first = self.next_id(table)
+        self._raise_mark(table, first + count - 1)
+        return first
 
     def path(self, table: str) -> str:
-        """The folder holding the table's current version, as this object last saw it
-        (read once from the table's pointer, then kept until :meth:`replace` moves it)."""
-        if table not in self._versions:
-            try:
-                rows = self.spark.read.text(self._pointer(table)).collect()
-            except Exception:
-                rows = []
-            self._versions[table] = rows[-1].value.strip() if rows else "v0"
-        return f"{self.root}/{table}/{self._versions[table]}"
+        """The folder holding the table's current version: the last one named in its log."""
+        versions = [entry.split() for entry in self._log_entries(table, VERSION_LOG)]
+        return f"{self.root}/{table}/{max(versions, key=lambda v: int(v[0]))[1] if versions else FIRST_VERSION}"
+
+    def _switch_version(self, table: str, version: str) -> None:
+        number = max((int(entry.split()[0]) for entry in self._log_entries(table, VERSION_LOG)), default=0) + 1
+        self._add_entry(table, VERSION_LOG, f"{number} {version}")
+        qualified = f"{self.database}.{table}"
+        if self.spark.catalog.tableExists(qualified):
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{self.root}/{table}/{version}'")
+            self._refresh(table)
 
     def create_tables(self, reset: bool = False) -> list[str]:
-        """Create the typed tables if absent, leaving existing data alone. `reset` first
-        drops the catalog entries; data already under the root is kept, so a reset that
-        must start empty uses a new root."""
+        """Create the typed tables if absent, leaving existing data alone. `reset` empties
+        them: each is switched to a new, empty version. Files of older versions stay."""
         created = []
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.database}")
         for table in TABLE_SCHEMAS:
             qualified = f"{self.database}.{table}"
             if reset:
                 self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+                self._switch_version(table, f"v{uuid.uuid4().hex}")
             self._writer(table, self.spark.createDataFrame([], stored_schema(table))).mode("ignore").parquet(
                 self.path(table)
             )
@@ -184,29 +164,27 @@ class Warehouse:
         """Add rows to the table as new files in one write job. Partitioned rows are first
         clustered by partition value with a rebalance, so each partition gets files from
         few tasks, while adaptive execution still splits a partition that is large."""
-        rows, seen = self._observe_ids(table, self._with_partition(table, rows))
+        rows = self._with_partition(table, rows)
         if table in PARTITIONS:
             rows = rows.hint("rebalance", PARTITIONS[table][0])
-        self._writer(table, rows).mode("append").parquet(self.path(table))
-        self._raise_mark(table, seen)
+        self._write(table, rows, "append", self.path(table))
         self._refresh(table)
 
+    def _write(self, table: str, rows: DataFrame, mode: str, path: str) -> None:
+        """Write rows and raise the table's id mark to their largest id, seen on the way."""
+        seen = Observation(f"ids_{table}_{uuid.uuid4().hex[:8]}")
+        rows = rows.observe(seen, F.max(ID_COLUMNS[table]).alias("top"), F.count(F.lit(1)).alias("rows"))
+        self._writer(table, rows).mode(mode).parquet(path)
+        top = seen.get.get("top")
+        self._raise_mark(table, None if top is None else int(top))
+
     def replace(self, table: str, rows: DataFrame) -> str:
-        """Write `rows` as a new version of the table, then switch readers to it by
-        rewriting the table's pointer and catalog location. Returns the new folder."""
+        """Write `rows` as a new version of the table, then switch readers to it. Returns the
+        new folder."""
         version = f"v{uuid.uuid4().hex}"
         target = f"{self.root}/{table}/{version}"
-        rows, seen = self._observe_ids(table, self._with_partition(table, rows))
-        self._writer(table, rows).mode("errorifexists").parquet(target)
-        self.spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
-            self._pointer(table)
-        )
-        self._versions[table] = version
-        qualified = f"{self.database}.{table}"
-        if self.spark.catalog.tableExists(qualified):
-            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{target}'")
-            self._refresh(table)
-        self._raise_mark(table, seen, replace=True)
+        self._write(table, self._with_partition(table, rows), "errorifexists", target)
+        self._switch_version(table, version)
         return target
 
 

@@ -5,7 +5,8 @@ A run (batch_id) must be validated whole, but a run's rows may arrive in more th
 micro-batch. Runs arrive in batch_id order, so a run is known complete once a later run
 has been seen: each micro-batch adds its rows to the pending rows, loads every run below
 the highest one seen, and keeps the highest run pending. `flush=True` loads the pending
-run when the input has ended. The stored table itself is the de-duplication state, so a
+run when the input has ended. Each micro-batch reads the pending rows that the one before
+it wrote and writes its own, so a replay after a stop sees the same rows. The stored table is the de-duplication state, so a
 micro-batch replayed after a failure inserts nothing twice, and repeated rows never
 change a run's outcome. No watermark is set: old days re-sent in a later run are loaded
 like any other.
@@ -17,32 +18,37 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meteolake.plans.load import load_weather_daily
 from meteolake.schemas import SILVER_SCHEMA
+from meteolake.sources.files import rows_if_present
 from meteolake.sources.warehouse import Warehouse
 
 PIPELINE = "weather_incremental"
+PENDING_SCHEMA = T.StructType([*SILVER_SCHEMA.fields, T.StructField("epoch", T.LongType())])
 
 
-def _read_pending(spark: SparkSession, pending_path: str) -> DataFrame:
-    try:
-        return spark.read.schema(SILVER_SCHEMA).parquet(pending_path)
-    except Exception:
+def _pending(spark: SparkSession, path: str, epoch: int | None) -> DataFrame:
+    """The rows that micro-batch `epoch` left pending, or the last one to leave any."""
+    rows = rows_if_present(lambda: spark.read.schema(PENDING_SCHEMA).parquet(path))
+    if rows is None:
         return spark.createDataFrame([], SILVER_SCHEMA)
+    if epoch is None:
+        epoch = rows.agg(F.max("epoch")).first()[0]
+    return rows.where(F.col("epoch") == F.lit(epoch)).drop("epoch")
 
 
-def _load_complete_runs(spark: SparkSession, rows: DataFrame, warehouse: Warehouse, pending_path: str,
-                        load_time: dt.datetime | None, keep_last: bool) -> None:
-    combined = rows.unionByName(_read_pending(spark, pending_path)).checkpoint(eager=True)
-    last = combined.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return
-    complete = combined.where(F.col("batch_id") < last) if keep_last else combined
-    held = combined.where(F.col("batch_id") == last) if keep_last else combined.limit(0)
+def _load_epoch(spark: SparkSession, batch: DataFrame, epoch: int, warehouse: Warehouse, pending_path: str,
+                load_time: dt.datetime | None) -> None:
+    """Load the runs that are complete with `batch`, and leave the newest one pending."""
+    rows = batch.unionByName(_pending(spark, pending_path, epoch - 1)).checkpoint(eager=True)
+    last = rows.agg(F.max("batch_id")).first()[0]
+    complete = rows.where(F.col("batch_id") < F.lit(last))
     if complete.take(1):
         load_weather_daily(spark, complete, warehouse, load_time=load_time, pipeline=PIPELINE)
-    held.write.mode("overwrite").parquet(pending_path)
+    # A replay adds the same rows again, and repeated rows change no run's outcome.
+    rows.where(F.col("batch_id") == F.lit(last)).write.mode("append").parquet(f"{pending_path}/epoch={epoch}")
 
 
 def incremental_ingest(
@@ -56,7 +62,7 @@ def incremental_ingest(
 ) -> None:
     """Load every silver row not yet seen by the checkpoint, keeping the newest run
     pending (see the module notes), then stop. With `flush`, the pending run is loaded
-    too."""
+    too; it stays on file, and loading it again inserts nothing."""
     pending_path = f"{checkpoint_path.rstrip('/')}/pending"
     reader = spark.readStream.schema(SILVER_SCHEMA)
     if max_files_per_trigger:
@@ -64,7 +70,7 @@ def incremental_ingest(
     rows = reader.parquet(silver_dir)
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
-        _load_complete_runs(spark, batch, warehouse, pending_path, load_time, keep_last=True)
+        _load_epoch(spark, batch, epoch_id, warehouse, pending_path, load_time)
 
     query = (
         rows.writeStream.foreachBatch(load_batch)
@@ -74,5 +80,6 @@ def incremental_ingest(
     )
     query.awaitTermination()
     if flush:
-        _load_complete_runs(spark, spark.createDataFrame([], SILVER_SCHEMA), warehouse, pending_path, load_time,
-                            keep_last=False)
+        pending = _pending(spark, pending_path, None)
+        if pending.take(1):
+            load_weather_daily(spark, pending, warehouse, load_time=load_time, pipeline=PIPELINE)

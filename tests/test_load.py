@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from meteolake.plans.jdbc_load import jdbc_load
@@ -16,15 +17,15 @@ from meteolake.plans.upsert import upsert_weather_daily
 from meteolake.schemas import LOCATIONS_SCHEMA, SILVER_SCHEMA
 from meteolake.sources.jdbc import FACTS_DDL, LOCATIONS_DDL, JdbcDatabase
 from meteolake.sources.warehouse import Warehouse
-from meteolake.streaming.ingest import incremental_ingest
+from meteolake.streaming.ingest import _load_epoch, incremental_ingest
 from tests.conftest import assert_same_rows, duckdb_result, read_table, sf_dir
 
 LOAD_TIME = dt.datetime(2027, 1, 2, 6, 0)
 
 # Made-up places and forecast rows for the load rules.
 PLACES = [
-    (1, "Frederick", "Maryland", "USA", 39.4143, -77.4105),
-    (2, "Baltimore", "Maryland", "USA", 39.2905, -76.6104),
+    (1, "Marlwick", "Maryland", "USA", 41.2507, -70.3311),
+    (2, "Brackmoor", "Maryland", "USA", 41.9016, -71.0452),
 ]
 
 
@@ -39,7 +40,7 @@ def warehouse(spark, root):
     return wh
 
 
-def row(loc, day, tmax, batch, tmin=50.0, precip=0.0, wind=5.0, city="Frederick"):
+def row(loc, day, tmax, batch, tmin=50.0, precip=0.0, wind=5.0, city="Marlwick"):
     return (loc, city, day, tmax, tmin, precip, wind, batch)
 
 
@@ -157,17 +158,17 @@ def test_seed_locations_rules(spark, scratch_dir):
     # too long, one incomplete, and a repeat of a registered place.
     requests = spark.createDataFrame(
         [
-            (10, "Rockville", "Maryland", "USA", 39.0832, -77.1529),
-            (11, "Annapolis" + " " * 60, "Maryland", "USA", 38.9764, -76.4896),
+            (10, "Stonemere", "Maryland", "USA", 39.0832, -77.1529),
+            (11, "Annaholme" + " " * 60, "Maryland", "USA", 38.9764, -76.4896),
             (12, "X" * 51, "Maryland", "USA", 1.0, 1.0),
             (13, None, "Maryland", "USA", 1.0, 1.0),
-            (14, "Frederick", "Maryland", "USA", 39.4143, -77.4105),
+            (14, "Marlwick", "Maryland", "USA", 41.2507, -70.3311),
         ],
         "request_no long, city string, state_name string, country string, lat double, long double",
     )
     result = seed_locations(spark, requests, wh)
     accepted = {r.request_no: (r.location_id, r.city) for r in result.accepted.collect()}
-    assert accepted == {10: (3, "Rockville"), 11: (4, "Annapolis" + " " * 41), 14: (5, "Frederick")}
+    assert accepted == {10: (3, "Stonemere"), 11: (4, "Annaholme" + " " * 41), 14: (5, "Marlwick")}
     rejected = sorted((r.request_no, r.column_name, r.reason) for r in result.rejected.collect())
     assert rejected == [(12, "city", "too_long"), (13, "city", "missing")]
     assert wh.read("locations").count() == 5
@@ -197,12 +198,41 @@ def test_jdbc_load_matches_parquet_load(spark, scratch_dir):
     assert jdbc_load(spark, rows, db).count() == 0
 
 
-def test_reset_drops_catalog_entries_and_keeps_data(spark, scratch_dir):
+def test_reset_empties_the_tables(spark, scratch_dir):
     wh = warehouse(spark, scratch_dir)
     qualified = f"{wh.database}.locations"
     assert spark.table(qualified).count() == 2
-    spark.sql(f"DROP TABLE {qualified}")
-    assert not spark.catalog.tableExists(qualified)
     wh.create_tables(reset=True)
-    assert spark.catalog.tableExists(qualified) and spark.table(qualified).count() == 2
+    assert spark.table(qualified).count() == 0 and wh.read("locations").count() == 0
     assert wh.next_id("locations") == 3
+
+
+def test_two_warehouse_objects_in_turn(spark, scratch_dir):
+    """Neither object may lose the other's rows or repeat its ids, also across an upsert."""
+    first = warehouse(spark, scratch_dir)
+    second = Warehouse(spark, first.root, database=first.database)
+    for i, wh in enumerate([first, second, first]):
+        load_weather_daily(spark, silver(spark, [row(1, f"2026-03-0{i + 1}", 50.0, i)]), wh, load_time=LOAD_TIME)
+    upsert_weather_daily(spark, silver(spark, [row(1, "2026-03-01", 60.0, 9)]), second, load_time=LOAD_TIME)
+    load_weather_daily(spark, silver(spark, [row(2, "2026-03-01", 70.0, 10)]), first, load_time=LOAD_TIME)
+    rows = sorted((r.weather_id, r.temperature_max) for r in second.read("weather_daily").collect())
+    assert rows == [(1, 60), (2, 50), (3, 50), (4, 70)]
+
+
+def test_a_stop_after_reserving_ids_repeats_none(spark, scratch_dir):
+    wh = warehouse(spark, scratch_dir)
+    assert wh.reserve_ids("locations", 5) == 3
+    assert Warehouse(spark, wh.root).next_id("locations") == 8
+
+
+def test_a_replayed_arrival_keeps_a_refused_run_out(spark, scratch_dir):
+    wh, pending = warehouse(spark, scratch_dir), os.path.join(scratch_dir, "pending")
+    arrivals = [[row(99, "2026-03-01", 1.0, 1), row(1, "2026-03-01", 1.0, 1)], [row(1, "2026-03-02", 2.0, 1), row(1, "2026-03-03", 3.0, 2)]]
+    for epoch in (0, 0, 1, 1):
+        _load_epoch(spark, silver(spark, arrivals[epoch]), epoch, wh, pending, LOAD_TIME)
+    assert wh.read("weather_daily").count() == 0
+
+
+def test_silver_rows_without_a_run_are_refused(spark, scratch_dir):
+    with pytest.raises(ValueError):
+        load_weather_daily(spark, silver(spark, [row(1, "2026-03-01", 1.0, None)]), warehouse(spark, scratch_dir))
