@@ -33,22 +33,13 @@ def malformed_bodies(raw: DataFrame) -> DataFrame:
 def places_to_refetch(raw: DataFrame) -> DataFrame:
     """(run, place) pairs whose every attempt failed, with the attempt count and the error
     of the latest attempt (ties: smallest error, nulls last)."""
-    flagged = raw.select(
-        "batch_id", "location_id", "requested_at", "error",
-        (F.coalesce(F.col("http_status") == 200, F.lit(False)) & is_json_object(F.col("body"))).alias("ok"),
-    )
-    per_place = flagged.groupBy("batch_id", "location_id").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.max(F.col("ok").cast("int")).alias("any_ok"),
-        F.max("requested_at").alias("last_at"),
-    ).where(F.col("any_ok") == 0)
-    last = flagged.join(per_place, ["batch_id", "location_id"]).where(F.col("requested_at") == F.col("last_at"))
-    last_error = last.groupBy("batch_id", "location_id").agg(
-        F.min(F.struct(F.col("error").isNull().alias("absent"), F.col("error"))).alias("e")
-    )
-    return per_place.join(last_error, ["batch_id", "location_id"]).select(
-        "batch_id", "location_id", "attempts", F.col("e.error").alias("last_error")
+    ok = F.coalesce(F.col("http_status") == 200, F.lit(False)) & is_json_object(F.col("body"))
+    age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - requested_at")
+    newest_first = F.struct(age.isNull().alias("undated"), age.alias("age"), F.col("error").isNull().alias("absent"), "error")
+    per_place = raw.groupBy("batch_id", "location_id").agg(
+        F.count(F.lit(1)).alias("attempts"), F.bool_or(ok).alias("any_ok"), F.min(newest_first).alias("last")
     )
+    return per_place.where(~F.col("any_ok")).select("batch_id", "location_id", "attempts", F.col("last.error").alias("last_error"))
 
 
 def parse_raw(raw: DataFrame) -> DataFrame:

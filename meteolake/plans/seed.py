@@ -9,6 +9,8 @@ Accepted places get new ids above every stored id, increasing with the request n
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +40,9 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
 def accepted_requests(requests: DataFrame) -> DataFrame:
     """Requests with no violation, names cut to their limit where only trailing spaces
     exceed it."""
-    bad = rejected_requests(requests).select("request_no")
-    ok = requests.join(bad, "request_no", "left_anti")
-    return ok.select(
+    complete = [F.col(c).isNotNull() for c in (*TEXT_LIMITS, "lat", "long")]
+    fitting = [F.char_length(F.rtrim(c)) <= n for c, n in TEXT_LIMITS.items()]
+    return requests.where(reduce(and_, complete + fitting)).select(
         "request_no",
         *[
             F.when(F.char_length(c) > n, F.substring(c, 1, n)).otherwise(F.col(c)).alias(c)

@@ -1,8 +1,8 @@
 """Upsert: later forecasts replace stored values of the same place and timestamp.
 
 The first-write-wins load never changes a stored row; this variant keeps the newest
-forecast instead. The merged table is written as a new version and readers switch to it
-in one pointer move, so they never see a mix of old and new rows.
+forecast instead. The months that hold a forecast are merged and written anew, and readers
+switch to them in one step, so they never see a mix of old and new rows.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.operators.facts import complete_facts, pick_per_key
@@ -60,34 +60,28 @@ def merge_facts(stored: DataFrame, winners: DataFrame, first_id: int, load_time:
 def upsert_weather_daily(
     spark: SparkSession, silver: DataFrame, warehouse: Warehouse, load_time: dt.datetime | None = None
 ) -> UpsertResult:
-    """Merge the newest forecasts into `weather_daily`, write the result as the table's
-    new version and log rows inserted and updated."""
+    """Merge the newest forecasts into `weather_daily` and log rows inserted and updated.
+    Months without a forecast are neither read nor written."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     load_time = load_time or now
     warehouse.create_tables()
     winners = latest_winners(silver, warehouse.read("locations")).checkpoint(eager=True)
-    # Only months holding a winner can change: join those partitions, pass the rest on.
     months = [r[0] for r in winners.select(fact_month(F.col("weatherdate"))).distinct().collect()]
-    touched = warehouse.read("weather_daily", months=months)
-    untouched = warehouse.read("weather_daily", months=months, other_months=True).withColumn("updated", F.lit(False))
-    merged, added = merge_facts(touched, winners, warehouse.next_id("weather_daily"), load_time)
-    merged = merged.unionByName(untouched)
-    merged = merged.checkpoint(eager=True)
-    counts = merged.agg(
-        F.sum(F.col("updated").cast("long")).alias("updated"),
-        F.count(F.lit(1)).alias("rows"),
-    ).first()
-    inserted = added.count()
-    warehouse.replace("weather_daily", merged.select(*FACT_COLUMNS))
+    first_id = warehouse.next_id("weather_daily")
+    merged, added = merge_facts(warehouse.read("weather_daily", months=months), winners, first_id, load_time)
+    inserted, updated = added.count(), 0
+    if months:
+        seen = Observation("updated_facts")
+        merged = merged.observe(seen, F.count_if("updated").alias("updated"))
+        warehouse.replace_months("weather_daily", merged.select(*FACT_COLUMNS, "updated"), months)
+        updated = int(seen.get["updated"])
     ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     log = spark.createDataFrame(
-        [(warehouse.reserve_ids("etl_run_log", 1), "weather_upsert", now, ended, "success",
-          int(inserted), int(counts["updated"] or 0), None)],
+        [(warehouse.reserve_ids("etl_run_log", 1), "weather_upsert", now, ended, "success", inserted, updated, None)],
         warehouse.read("etl_run_log").schema,
     )
     warehouse.append("etl_run_log", log)
-    return UpsertResult(table=merged.select(*MERGED_COLUMNS), rows_inserted=int(inserted),
-                        rows_updated=int(counts["updated"] or 0))
+    return UpsertResult(table=warehouse.read("weather_daily").select(*MERGED_COLUMNS), rows_inserted=inserted, rows_updated=updated)
 
 
 # Reference SQL for DuckDB of the merged table's rows (new ids left out, since their

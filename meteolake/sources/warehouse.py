@@ -1,13 +1,14 @@
 """The warehouse: typed Parquet tables for places, daily facts and the run log.
 
-Tables are folders of Parquet files under a root the caller passes. Loads append new
-files; a full rewrite (the upsert) writes a new version folder and then names it in a small
-log beside the table, so readers see the old or the new state, never a mix. Log entries are
+Tables are folders of Parquet files under a root the caller passes, partitioned by version.
+Loads append new files to the current version; the upsert writes the months it changes as a
+new version and then names it, with those months, in a small log beside the table. Readers
+see the old or the new state, never a mix, and other months keep their files. Log entries are
 only ever added, each as a file of its own, and read afresh on every use, so a stop between
-two steps or another `Warehouse` object never brings back an older state. Each table is also
-registered in the session catalog under its name in the `database` namespace.
+two steps or another `Warehouse` object never brings back an older state. The session catalog
+has a view of each table's current rows under its name in the `database` namespace.
 
-Daily facts are partitioned by the month of their day (`weather_month`, 'yyyy-MM'). A
+Daily facts are also partitioned by the month of their day (`weather_month`, 'yyyy-MM'). A
 load only needs the stored keys of the months its rows fall in, so its anti-join reads
 those partitions alone instead of every key ever stored.
 """
@@ -33,13 +34,16 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 MONTH_COLUMN = "weather_month"
 
 # The surrogate key of each table. Its largest value is kept in a mark beside the table,
-# raised by every write through this class (for new ids, before the rows are written), so finding the next id reads one small file
-# instead of the whole key column.
+# raised by every write through this class (for new ids, before the rows are written), so
+# finding the next id reads a few small files instead of the whole key column.
 ID_COLUMNS = {"locations": "location_id", "weather_daily": "weather_id", "etl_run_log": "run_id"}
 
 
-# Logs beside a table's versions: its id marks, and its versions by number.
-ID_LOG, VERSION_LOG, FIRST_VERSION = "_id_marks", "_versions", "v0"
+VERSION_COLUMN = "table_version"
+
+# Logs beside a table's rows: its id marks, and its versions by number, each with the months
+# it replaces or `WHOLE`.
+ID_LOG, VERSION_LOG, FIRST_VERSION, WHOLE = "_id_marks", "_versions", "v0", "*"
 
 
 def fact_month(weatherdate: Column) -> Column:
@@ -56,11 +60,12 @@ PARTITIONS: dict[str, tuple[str, Callable[[], Column]]] = {"weather_daily": (MON
 
 
 def stored_schema(table: str) -> T.StructType:
-    """The table's schema as stored: its columns plus its partition column, if any."""
-    schema = TABLE_SCHEMAS[table]
-    if table in PARTITIONS:
-        return T.StructType(schema.fields + [T.StructField(PARTITIONS[table][0], T.StringType())])
-    return schema
+    """The table's schema as stored: its columns plus its partition columns."""
+    return T.StructType(TABLE_SCHEMAS[table].fields + [T.StructField(c, T.StringType()) for c in partition_columns(table)])
+
+
+def partition_columns(table: str) -> list[str]:
+    return [PARTITIONS[table][0], VERSION_COLUMN] if table in PARTITIONS else [VERSION_COLUMN]
 
 
 class Warehouse:
@@ -98,95 +103,93 @@ class Warehouse:
         return first
 
     def path(self, table: str) -> str:
-        """The folder holding the table's current version: the last one named in its log."""
-        versions = [entry.split() for entry in self._log_entries(table, VERSION_LOG)]
-        return f"{self.root}/{table}/{max(versions, key=lambda v: int(v[0]))[1] if versions else FIRST_VERSION}"
-
-    def _switch_version(self, table: str, version: str) -> None:
+        """The folder holding the files of all the table's versions."""
+        return f"{self.root}/{table}/rows"
+
+    def _current_version(self, table: str) -> str:
+        """SQL for the version that a row must have to be current, which depends on its month."""
+        whole, months = FIRST_VERSION, {}
+        for _, version, scope in sorted((e.split() for e in self._log_entries(table, VERSION_LOG)), key=lambda e: int(e[0])):
+            if scope == WHOLE:
+                whole, months = version, {}
+            else:
+                months |= dict.fromkeys(scope.split(","), version)
+        cases = "".join(f" WHEN {MONTH_COLUMN} = '{month}' THEN '{version}'" for month, version in sorted(months.items()))
+        return f"CASE{cases} ELSE '{whole}' END" if cases else f"'{whole}'"
+
+    def _switch_version(self, table: str, version: str, scope: str) -> None:
         number = max((int(entry.split()[0]) for entry in self._log_entries(table, VERSION_LOG)), default=0) + 1
-        self._add_entry(table, VERSION_LOG, f"{number} {version}")
-        qualified = f"{self.database}.{table}"
-        if self.spark.catalog.tableExists(qualified):
-            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{self.root}/{table}/{version}'")
-            self._refresh(table)
+        self._add_entry(table, VERSION_LOG, f"{number} {version} {scope}")
 
     def create_tables(self, reset: bool = False) -> list[str]:
         """Create the typed tables if absent, leaving existing data alone. `reset` empties
         them: each is switched to a new, empty version. Files of older versions stay."""
-        created = []
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.database}")
         for table in TABLE_SCHEMAS:
-            qualified = f"{self.database}.{table}"
             if reset:
-                self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-                self._switch_version(table, f"v{uuid.uuid4().hex}")
-            self._writer(table, self.spark.createDataFrame([], stored_schema(table))).mode("ignore").parquet(
-                self.path(table)
-            )
+                self._switch_version(table, f"v{uuid.uuid4().hex}", WHOLE)
+            empty = self.spark.createDataFrame([], stored_schema(table))
+            empty.write.partitionBy(*partition_columns(table)).mode("ignore").parquet(self.path(table))
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored_schema(table).fields)
-            partitioned = f" PARTITIONED BY ({PARTITIONS[table][0]})" if table in PARTITIONS else ""
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl}) USING parquet{partitioned} LOCATION '{self.path(table)}'"
+                f"CREATE TABLE IF NOT EXISTS {self.database}.{table}_files ({ddl}) USING parquet "
+                f"PARTITIONED BY ({', '.join(partition_columns(table))}) LOCATION '{self.path(table)}'"
             )
-            created.append(qualified)
-        return created
-
-    def _writer(self, table: str, rows: DataFrame):
-        writer = rows.write
-        if table in PARTITIONS:
-            writer = writer.partitionBy(PARTITIONS[table][0])
-        return writer
-
-    def _with_partition(self, table: str, rows: DataFrame) -> DataFrame:
-        columns = [f.name for f in TABLE_SCHEMAS[table].fields]
-        if table not in PARTITIONS:
-            return rows.select(*columns)
-        name, value = PARTITIONS[table]
-        return rows.select(*columns, value().alias(name))
+            self._refresh(table)
+        return [f"{self.database}.{table}" for table in TABLE_SCHEMAS]
 
     def _refresh(self, table: str) -> None:
+        """Let the catalog's view show the table's current rows, if it is registered."""
         self.spark.catalog.refreshByPath(self.path(table))
-        qualified = f"{self.database}.{table}"
-        if table in PARTITIONS and self.spark.catalog.tableExists(qualified):
-            self.spark.catalog.recoverPartitions(qualified)
+        files = f"{self.database}.{table}_files"
+        if self.spark.catalog.tableExists(files):
+            self.spark.catalog.recoverPartitions(files)
+            columns = ", ".join(f"`{f.name}`" for f in TABLE_SCHEMAS[table].fields)
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {self.database}.{table} AS "
+                f"SELECT {columns} FROM {files} WHERE {VERSION_COLUMN} = {self._current_version(table)}"
+            )
 
-    def read(self, table: str, months: list[str] | None = None, other_months: bool = False) -> DataFrame:
+    def read(self, table: str, months: list[str] | None = None) -> DataFrame:
         """The table's current rows, read with its declared schema. For daily facts,
-        `months` ('yyyy-MM') limits the read to those partitions, or with `other_months`
-        to all the other partitions."""
+        `months` ('yyyy-MM') limits the read to those partitions."""
         rows = self.spark.read.schema(stored_schema(table)).parquet(self.path(table))
+        rows = rows.where(f"{VERSION_COLUMN} = {self._current_version(table)}")
         if months is not None and table in PARTITIONS:
-            chosen = F.col(PARTITIONS[table][0]).isin(list(months))
-            rows = rows.where(~chosen if other_months else chosen)
+            rows = rows.where(F.col(PARTITIONS[table][0]).isin(list(months)))
         return rows.select(*[f.name for f in TABLE_SCHEMAS[table].fields])
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to the table as new files in one write job. Partitioned rows are first
-        clustered by partition value with a rebalance, so each partition gets files from
-        few tasks, while adaptive execution still splits a partition that is large."""
-        rows = self._with_partition(table, rows)
-        if table in PARTITIONS:
-            rows = rows.hint("rebalance", PARTITIONS[table][0])
-        self._write(table, rows, "append", self.path(table))
+        """Add rows to the table as new files in one write job."""
+        self._write(table, rows, F.expr(self._current_version(table)))
+        self._refresh(table)
+
+    def replace_months(self, table: str, rows: DataFrame, months: list[str]) -> None:
+        """Put `rows` in the place of all current rows of `months`, in one switch of readers
+        from the old files to the new ones. `rows` must lie in those months."""
+        if not months:
+            return
+        version = f"v{uuid.uuid4().hex}"
+        self._write(table, rows, F.lit(version))
+        self._switch_version(table, version, ",".join(months))
         self._refresh(table)
 
-    def _write(self, table: str, rows: DataFrame, mode: str, path: str) -> None:
-        """Write rows and raise the table's id mark to their largest id, seen on the way."""
+    def _write(self, table: str, rows: DataFrame, version: Column) -> None:
+        """Write rows and raise the table's id mark to their largest id, seen on the way.
+
+        Rows partitioned by month are first clustered with a rebalance, so each partition
+        gets files from few tasks, while adaptive execution still splits a large one."""
         seen = Observation(f"ids_{table}_{uuid.uuid4().hex[:8]}")
+        rows = rows.select(*[f.name for f in TABLE_SCHEMAS[table].fields])
+        if table in PARTITIONS:
+            name, value = PARTITIONS[table]
+            rows = rows.withColumn(name, value()).hint("rebalance", name)
+        rows = rows.withColumn(VERSION_COLUMN, version)
         rows = rows.observe(seen, F.max(ID_COLUMNS[table]).alias("top"), F.count(F.lit(1)).alias("rows"))
-        self._writer(table, rows).mode(mode).parquet(path)
+        rows.write.partitionBy(*partition_columns(table)).mode("append").parquet(self.path(table))
         top = seen.get.get("top")
         self._raise_mark(table, None if top is None else int(top))
 
-    def replace(self, table: str, rows: DataFrame) -> str:
-        """Write `rows` as a new version of the table, then switch readers to it. Returns the
-        new folder."""
-        version = f"v{uuid.uuid4().hex}"
-        target = f"{self.root}/{table}/{version}"
-        self._write(table, self._with_partition(table, rows), "errorifexists", target)
-        self._switch_version(table, version)
-        return target
-
 
 def seed_table(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
     """Fill a new warehouse table from existing rows (for migrations and tests)."""

@@ -4,17 +4,21 @@ test tables against its reference SQL."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from meteolake.operators.flatten import transform_documents
+from meteolake.operators.reports import daily_report
 from meteolake.plans.jdbc_load import jdbc_load
 from meteolake.plans.load import LOADED_FACTS_SQL, load_weather_daily, manual_fact_insert
 from meteolake.plans.seed import seed_locations
 from meteolake.plans.upsert import upsert_weather_daily
 from meteolake.schemas import LOCATIONS_SCHEMA, SILVER_SCHEMA
+from meteolake.sources.bronze import read_bronze
 from meteolake.sources.jdbc import FACTS_DDL, LOCATIONS_DDL, JdbcDatabase
 from meteolake.sources.warehouse import Warehouse
 from meteolake.streaming.ingest import _load_epoch, incremental_ingest
@@ -152,6 +156,41 @@ def test_upsert_replaces_and_adds(spark, scratch_dir):
     assert sorted(r.temperature_max for r in wh.read("weather_daily").collect()) == [45, 70]
 
 
+def test_upsert_leaves_other_months_alone(spark, scratch_dir):
+    wh = warehouse(spark, scratch_dir)
+    days = ["2026-11-30", "2026-12-30", "2026-12-31"]
+    load_weather_daily(spark, silver(spark, [row(1, day, 50.0, 1) for day in days]), wh, load_time=LOAD_TIME)
+
+    def files(month):
+        return {r[0] for r in wh.read("weather_daily", months=[month]).select(F.input_file_name()).collect()}
+
+    november, december = files("2026-11"), files("2026-12")
+    upsert_weather_daily(spark, silver(spark, [row(1, "2026-12-31", 60.0, 2)]), wh, load_time=LOAD_TIME)
+    assert files("2026-11") == november and not files("2026-12") & december
+    load_weather_daily(spark, silver(spark, [row(2, day, 70.0, 3) for day in days]), wh, load_time=LOAD_TIME)
+    expected = [50, 50, 60, 70, 70, 70]
+    assert sorted(r.temperature_max for r in wh.read("weather_daily").collect()) == expected
+    assert sorted(r.temperature_max for r in spark.table(f"{wh.database}.weather_daily").collect()) == expected
+    none = upsert_weather_daily(spark, silver(spark, []), wh, load_time=LOAD_TIME)
+    assert (none.rows_inserted, none.rows_updated, none.table.count()) == (0, 0, 6)
+
+
+def test_one_indented_document_per_place(spark, scratch_dir):
+    """A store without runs is read, flattened, loaded and reported under the caller's run."""
+    wh = warehouse(spark, scratch_dir)
+    daily = {"time": ["2026-12-31"], "temperature_2m_max": [40.4], "temperature_2m_min": [30.0],
+             "precipitation_sum": [0.1], "wind_speed_10m_max": [5.0]}
+    store = os.path.join(scratch_dir, "store")
+    os.makedirs(store)
+    with open(os.path.join(store, "weather_1_marlwick.json"), "w", encoding="utf-8") as file:
+        json.dump({"location_id": 1, "city": "Marlwick", "daily": daily}, file, indent=2)
+    docs = read_bronze(spark, store, multi_line=True, batch_id=2026123100)
+    loaded = load_weather_daily(spark, transform_documents(docs), wh, load_time=LOAD_TIME)
+    assert [(r.location_id, r.temperature_max, r.batch_id) for r in loaded.inserted.collect()] == [(1, 40, 2026123100)]
+    report = daily_report(wh.read("locations"), wh.read("weather_daily")).collect()
+    assert sum(40 in tuple(r) for r in report) == 1
+
+
 def test_seed_locations_rules(spark, scratch_dir):
     wh = warehouse(spark, scratch_dir)
     # Made-up submissions: a complete one, one with trailing spaces past the limit, one
@@ -183,19 +222,22 @@ def test_create_tables_keeps_existing_rows(spark, scratch_dir):
 
 
 def test_jdbc_load_matches_parquet_load(spark, scratch_dir):
-    db = JdbcDatabase(url=f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true")
+    db = JdbcDatabase(url=f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true", stores_nan=False)
     db.execute(spark, [LOCATIONS_DDL.format(table="locations"), FACTS_DDL.format(table="weather_daily")])
     spark.createDataFrame(PLACES, LOCATIONS_SCHEMA).write.format("jdbc").option("url", db.url).option(
         "dbtable", "locations").mode("append").save()
     rows = silver(spark, [row(1, "2026-12-31", 32.5, 1), row(1, "2026-12-31", 20.0, 2), row(2, "2027-01-01", 41.9, 2,
                           precip=None), row(99, "2027-01-01", 1.0, 3)])
     assert db.read_table(spark, "locations", "location_id", partitions=2).rdd.getNumPartitions() == 2
-    first = jdbc_load(spark, rows, db).collect()
+    loaded = jdbc_load(spark, rows, db)
+    first = loaded.collect()
     assert sorted((r.location_id, r.temperature_max, str(r.precipitation_sum)) for r in first) == [
         (1, 33, "0.0"), (2, 42, "nan")
     ]
     assert first[0].weatherdate in (dt.datetime(2026, 12, 31), dt.datetime(2027, 1, 1))
     assert jdbc_load(spark, rows, db).count() == 0
+    assert jdbc_load(spark, silver(spark, [row(1, "2027-01-02", 30.0, 4)]), db).count() == 1
+    assert loaded.count() == 2
 
 
 def test_reset_empties_the_tables(spark, scratch_dir):

@@ -7,6 +7,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from meteolake.operators.bronze import bronze_latest, tag_documents
@@ -148,6 +149,34 @@ def test_extract_stores_bronze_and_reports_failures(spark, scratch_dir):
     assert current == {1: 2026060100, 2: 2026060100}
 
 
+def test_a_repeated_task_calls_no_place_twice(spark, scratch_dir):
+    """The fetch of the second place fails its task at first; Spark is not asked to retry in
+    local mode, so the job is run again, as after a stop."""
+    calls = os.path.join(scratch_dir, "calls")
+
+    def fetch(latitude, longitude, start, end):
+        with open(calls, "a", encoding="utf-8") as file:
+            file.write(f"{latitude}\n")
+        with open(calls, encoding="utf-8") as file:
+            if latitude == 2.0 and file.read().count("2.0") == 1:
+                raise SystemExit("made-up loss of the worker")
+        return stub_fetch(latitude, longitude, start, end)
+
+    places = spark.createDataFrame([(i, f"City {i}", "Maryland", "USA", float(i), 0.0) for i in (1, 2, 3)], LOCATIONS_SCHEMA)
+    bronze, attempts = os.path.join(scratch_dir, "bronze"), os.path.join(scratch_dir, "attempts")
+
+    def extract():
+        return extract_forecasts(spark, places.coalesce(1), fetch, 2026060100, bronze, attempts, dt.date(2026, 6, 1), parallelism=1, attempts=1)
+
+    with pytest.raises(Exception):
+        extract()
+    assert {r.status for r in extract().status.collect()} == {"ok"}
+    with open(calls, encoding="utf-8") as file:
+        called = file.read().split()
+    assert sorted(called) == ["1.0", "2.0", "2.0", "3.0"]
+    assert read_bronze(spark, bronze).count() == 3
+
+
 def test_extract_times_out_a_slow_transport(spark, scratch_dir):
     import time
 
