@@ -3,7 +3,8 @@
 Documents are sets of five-word shingles. Equal sets are one class from the start, so copies
 cost nothing later. Classes that agree in a whole band of the signature meet in a bucket;
 each is compared with a few leaders of the bucket, by the exact similarity of the sets. Pairs
-that reach the threshold are links, and connected classes are one group."""
+that reach the threshold are links, and connected classes are one group. Where a bucket still
+holds several groups, the pairs between them that can reach the threshold are compared too."""
 
 from __future__ import annotations
 
@@ -97,8 +98,8 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 def _candidates(classes: DataFrame, leaders: int) -> DataFrame:
     """Pairs of classes that share a bucket: each member with each leader of the bucket.
 
-    Leaders are drawn at random for each bucket, so a pair that shares many bands gets many
-    chances to meet; buckets of up to `leaders` + 1 classes are compared whole."""
+    Leaders are drawn at random for each bucket, so most members of a large group of
+    near-duplicates are joined by as many pairs as the bucket has members."""
     rows = classes.select("class", F.explode("bands").alias("bucket"))
     drawn = [F.min_by("class", F.xxhash64("bucket", "class", F.lit(i))).alias(f"leader{i}") for i in range(leaders)]
     buckets = rows.groupBy("bucket").agg(F.count("*").alias("members"), *drawn).filter("members > 1")
@@ -107,6 +108,43 @@ def _candidates(classes: DataFrame, leaders: int) -> DataFrame:
     return pairs.select(F.least("class", "leader").alias("a"), F.greatest("class", "leader").alias("b")).distinct()
 
 
+def _open_pairs(classes: DataFrame, sets: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of classes that share a bucket but no group yet, and can reach the threshold.
+
+    Members of a bucket's largest group are not paired with each other. Shingles that no other
+    class in question has can't be shared, which bounds the similarity of every pair from
+    above; no pair that reaches the threshold is left out."""
+    groups = roots.select(F.col("node").alias("class"), "root")
+    rows = classes.join(sets.select("class", F.size("shingles").alias("size")), "class").join(groups, "class", "left")
+    rows = rows.select("class", "size", F.coalesce("root", "class").alias("part"), F.explode("bands").alias("bucket"))
+    parts = rows.groupBy("bucket", "part").agg(F.count("*").alias("held"))
+    buckets = parts.groupBy("bucket").agg(
+        F.sum("held").alias("members"), F.count("*").alias("parts"), F.max_by("part", F.struct("held", "part")).alias("largest")
+    )
+    rows = stored(rows.join(buckets.filter("parts > 1 and members > 2").select("bucket", "largest"), "bucket"), "open-buckets")
+
+    shingles = sets.join(rows.select("class").distinct(), "class", "left_semi").select("class", F.explode("shingles").alias("shingle"))
+    alone = shingles.groupBy("shingle").agg(F.min("class").alias("class"), F.count("*").alias("holders")).filter("holders = 1")
+    alone = alone.groupBy("class").agg(F.count("*").alias("alone"))
+    rows = rows.join(alone, "class", "left").withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0)))
+    rows = rows.filter(F.col("common") >= threshold * F.col("size"))
+
+    a, b = rows.filter("part != largest").alias("a"), rows.alias("b")
+    most = F.least("a.common", "b.common")
+    able = most >= threshold * (F.col("a.size") + F.col("b.size") - most)
+    once = F.expr("b.part = b.largest or a.class < b.class")
+    pairs = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & F.expr("a.part != b.part") & once & able)
+    return pairs.select(F.least("a.class", "b.class").alias("a"), F.greatest("a.class", "b.class").alias("b")).distinct()
+
+
+def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose sets have a Jaccard similarity of `threshold` or more."""
+    both = pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("of_a")), "a")
+    both = both.join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("of_b")), "b")
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    return both.filter(shared >= threshold * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+
+
 def near_duplicates(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -133,12 +171,10 @@ def near_duplicates(
     chosen = classes.select("class", "doc_id").join(named, "class").select("doc_id").distinct()
     sets = _sets(docs.join(chosen, "doc_id", "left_semi"), shingle_words).join(named, "class", "left_semi")
     sets = stored(sets.dropDuplicates(["class"]), "shingle-sets")
-    both = pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("of_a")), "a")
-    both = both.join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("of_b")), "b")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    links = both.filter(shared >= threshold * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+    roots = connected(_links(pairs, sets, threshold))
+    more = _links(_open_pairs(classes, sets, roots, threshold), sets, threshold)
+    roots = connected(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
-    roots = connected(links)
     members = signed.select("doc_id", "class").join(roots.select(F.col("node").alias("class"), "root"), "class", "left")
     own = F.when(F.col("class") == 0, F.struct(F.lit(True).alias("alone"), F.col("doc_id").alias("id")))
     members = members.select("doc_id", F.coalesce(own, F.struct(F.lit(False).alias("alone"), F.coalesce("root", "class").alias("id"))).alias("group"))

@@ -73,6 +73,22 @@ def jaccard(a, b, size=5):
     return len(a & b) / len(a | b) if a and b else 0.0
 
 
+def linked_groups(texts):
+    """For each text the first one that links of 0.8 or more lead to, by comparing all pairs."""
+    parent = list(range(len(texts)))
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for i in range(len(texts)):
+        for j in range(i):
+            if jaccard(texts[i] or "", texts[j] or "") >= 0.8:
+                parent[max(root(i), root(j))] = min(root(i), root(j))
+    return [root(i) for i in range(len(texts))]
+
+
 def test_near_duplicates_are_the_linked_groups(spark):
     """Made-up texts: copies with a few words changed, and texts that share half a passage."""
     rng = random.Random(4)
@@ -87,22 +103,33 @@ def test_near_duplicates_are_the_linked_groups(spark):
                 copy[rng.randrange(len(copy))] = word()
             texts.append(" ".join(copy))
         texts.append(" ".join(base[: len(base) // 2] + [word() for _ in base]))
-    parent = list(range(len(texts)))
-
-    def root(i):
-        while parent[i] != i:
-            i = parent[i]
-        return i
-
-    for i in range(len(texts)):
-        for j in range(i):
-            if jaccard(texts[i] or "", texts[j] or "") >= 0.8:
-                parent[max(root(i), root(j))] = min(root(i), root(j))
+    root = linked_groups(texts)
     found = near_dedup.near_duplicates(documents(spark, enumerate(texts))).collect()
-    assert {r.doc_id: r.group_id for r in found} == {i: root(i) for i in range(len(texts))}
+    assert {r.doc_id: r.group_id for r in found} == dict(enumerate(root))
     assert all(r.kept == (r.doc_id == r.group_id) for r in found)
     left = near_dedup.drop_near_duplicates(documents(spark, enumerate(texts)))
-    assert sorted(r.doc_id for r in left.collect()) == sorted({root(i) for i in range(len(texts))})
+    assert sorted(r.doc_id for r in left.collect()) == sorted(set(root))
+
+
+def test_links_beside_a_large_group_are_found(spark):
+    """Made-up texts: many copies of one text, and twins that are close to each other but only
+    fairly close to those copies, so that all of them meet in the same buckets."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghij", k=5))
+
+    def changed(words, places):
+        return [word() if i in places else w for i, w in enumerate(words)]
+
+    base = [word() for _ in range(100)]
+    texts = [base] + [changed(base, {rng.randrange(100)}) for _ in range(40)]
+    for _ in range(25):
+        twin = changed(base, {10 + rng.randrange(10), 40 + rng.randrange(10), 70 + rng.randrange(10)})
+        texts += [twin, changed(twin, {99})]
+    texts = [" ".join(t) for t in texts]
+    root = linked_groups(texts)
+    assert len(set(root)) > 15
+    found = near_dedup.near_duplicates(documents(spark, enumerate(texts)), leaders=1).collect()
+    assert {r.doc_id: r.group_id for r in found} == dict(enumerate(root))
 
 
 def test_no_documents(spark):
