@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteolake.operators import bronze, constraints, facts, flatten, raw, reports, runlog
+from meteolake.operators import bronze, constraints, facts, flatten, gaps, raw, register, reports, runlog
 from meteolake.sources.files import read_table
 
 
@@ -170,6 +170,18 @@ def run_log_summary(spark: SparkSession, folder: str) -> DataFrame:
     return runlog.run_log_summary(read(spark, folder, "etl_run_log"))
 
 
+def backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return gaps.backfill_requests(read(spark, folder, "weather_daily"), read(spark, folder, "locations"))
+
+
+def match_place_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return register.match_place_requests(read(spark, folder, "place_requests"), read(spark, folder, "locations"))
+
+
+def place_coordinate_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return register.place_coordinate_checks(read(spark, folder, "place_seeds"))
+
+
 def assign_fact_ids(spark: SparkSession, folder: str) -> DataFrame:
     """New facts (as :func:`insert_if_absent`) numbered consecutively above the stored
     maximum weather_id, lower runs first."""

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["locations", "place_requests", "forecast_raw", "forecast_docs", "forecast_rows", "weather_daily", "etl_run_log"]
+TABLES = ["locations", "place_requests", "forecast_raw", "forecast_docs", "forecast_rows", "weather_daily", "etl_run_log", "place_seeds"]
 
 
 def data_root() -> str:

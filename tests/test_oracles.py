@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from meteolake.operators import bronze, constraints, facts, flatten, raw, reports, runlog
+from meteolake.operators import bronze, constraints, facts, flatten, gaps, raw, register, reports, runlog
 from meteolake.plans import tables
 from meteolake.plans.extract import forecast_requests
 from tests.conftest import assert_same_rows, duckdb_result, read_table, sf_dir
@@ -50,6 +50,9 @@ CASES = [
     (tables.batch_validation, constraints.BATCH_VALIDATION_SQL),
     (tables.unfinished_runs, runlog.UNFINISHED_RUNS_SQL),
     (tables.run_log_summary, runlog.RUN_LOG_SUMMARY_SQL),
+    (tables.backfill_requests, gaps.BACKFILL_REQUESTS_SQL),
+    (tables.match_place_requests, register.MATCH_PLACE_REQUESTS_SQL),
+    (tables.place_coordinate_checks, register.PLACE_COORDINATE_CHECKS_SQL),
 ]
 
 
