@@ -7,7 +7,7 @@ come from that one parse, inside generated code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.functions import daily_arrays_from_variant, is_json_object, parse_body, well_typed_daily
@@ -15,6 +15,11 @@ from meteolake.operators.flatten import flatten_days
 from meteolake.schemas import SILVER_COLUMNS
 
 
+def _fetched() -> Column:
+    """Whether an attempt brought a usable document: status 200 and one JSON object."""
+    return F.coalesce(F.col("http_status") == 200, F.lit(False)) & is_json_object(F.col("body"))
+
+
 def fetch_failures(raw: DataFrame) -> DataFrame:
     """Attempts that failed by transport error (null status) or a non-200 status."""
     failed = F.col("http_status").isNull() | (F.col("http_status") != 200)
@@ -33,15 +38,33 @@ def malformed_bodies(raw: DataFrame) -> DataFrame:
 def places_to_refetch(raw: DataFrame) -> DataFrame:
     """(run, place) pairs whose every attempt failed, with the attempt count and the error
     of the latest attempt (ties: smallest error, nulls last)."""
-    ok = F.coalesce(F.col("http_status") == 200, F.lit(False)) & is_json_object(F.col("body"))
     age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - requested_at")
     newest_first = F.struct(age.isNull().alias("undated"), age.alias("age"), F.col("error").isNull().alias("absent"), "error")
     per_place = raw.groupBy("batch_id", "location_id").agg(
-        F.count(F.lit(1)).alias("attempts"), F.bool_or(ok).alias("any_ok"), F.min(newest_first).alias("last")
+        F.count(F.lit(1)).alias("attempts"), F.bool_or(_fetched()).alias("any_ok"), F.min(newest_first).alias("last")
     )
     return per_place.where(~F.col("any_ok")).select("batch_id", "location_id", "attempts", F.col("last.error").alias("last_error"))
 
 
+def fetch_outcomes(raw: DataFrame) -> DataFrame:
+    """How each run's fetch step went, also for runs that fetched nothing: its places, those
+    without a usable document, and `status` 'success', 'partial' or 'failed'. A place that
+    failed first and succeeded later has not failed."""
+    per_place = raw.groupBy("batch_id", "location_id").agg(
+        F.bool_or(_fetched()).alias("any_ok"), F.min("requested_at").alias("start_time"), F.max("requested_at").alias("end_time")
+    )
+    runs = per_place.groupBy("batch_id").agg(
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.count(F.lit(1)).alias("places"),
+        F.count_if(~F.col("any_ok")).alias("failed_places"),
+    )
+    failed = F.col("failed_places")
+    status = F.when(failed == 0, "success").when(failed == F.col("places"), "failed").otherwise("partial")
+    message = F.when(failed > 0, F.format_string("no usable forecast for %d of %d places", "failed_places", "places"))
+    return runs.select("batch_id", "start_time", "end_time", status.alias("status"), "places", "failed_places", message.alias("error_message"))
+
+
 def parse_raw(raw: DataFrame) -> DataFrame:
     """Each attempt with its body parsed: `malformed` names why a body is unusable
     ('null_body', 'invalid_json', 'not_object', 'wrong_type'), else null; `daily` holds
@@ -102,3 +125,15 @@ r AS (SELECT batch_id, location_id, error,
 SELECT g.batch_id, g.location_id, g.attempts, r.error AS last_error
 FROM g JOIN r ON g.batch_id = r.batch_id AND g.location_id = r.location_id AND r.rn = 1
 """
+
+EXTRACT_RUN_LOG_SQL = """
+WITH per_place AS (
+  SELECT batch_id, location_id, min(requested_at) AS start_time,
+    bool_or(coalesce(http_status = 200 AND json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false)) AS ok
+  FROM forecast_raw GROUP BY ALL
+), runs AS (
+  SELECT batch_id, min(start_time) AS start_time, count(*) AS places, count(*) FILTER (NOT ok) AS failed FROM per_place GROUP BY batch_id
+)
+SELECT batch_id, start_time, CASE failed WHEN 0 THEN 'success' WHEN places THEN 'failed' ELSE 'partial' END, places, failed
+FROM runs
+"""
