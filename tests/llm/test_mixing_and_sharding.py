@@ -52,6 +52,19 @@ def test_mixture_meets_its_targets(docs):
     assert Counter(r.doc_id for r in mixed.collect()) == +expected
 
 
+def test_shorter_documents_fill_the_gap_that_a_long_one_leaves(spark):
+    """Each source has one document with half of its words, wherever the seeded order puts it."""
+    rows = [(s * 1000 + i, "w " * (500 if i == 0 else 5), f"s{s}", "x", 0) for s in range(12) for i in range(101)]
+    docs = spark.createDataFrame([*rows, (99_999, "w " * 6000, "rest", "x", 0)], SCHEMA)
+    weights = {f"s{s}": 1 for s in range(12)} | {"rest": 12}
+    for max_epochs in (0.5, 0.7):
+        taken, target = Counter(), {}
+        for r in mixture(docs, weights, max_epochs=max_epochs).filter("doc_id < 99999").collect():
+            taken[r.doc_id // 1000] += r.taken
+            target[r.doc_id // 1000] = r.target
+        assert all(abs(taken[s] - target[s]) <= 5 for s in target), (taken, target)
+
+
 def test_shards_have_equal_rows_and_the_same_mixture(docs):
     rows = shard_documents(docs, 7).collect()
     texts = {r.doc_id: (r.text or "", r.source) for r in docs.collect()}
