@@ -22,7 +22,7 @@ from meteolake.llm.text_arrays import BASE, mix, slices, span_hashes, text_bytes
 
 SLICE_BYTES = 1 << 20
 IS_WORD = ~np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20])
-SIGNED = "doc_id long, class long, bands array<long>"
+SIGNED = "doc_id long, text_key long, class long, bands array<long>"
 SETS = "class long, shingles array<int>"
 
 
@@ -71,13 +71,14 @@ def _sign(docs: DataFrame, size: int, bands: int, rows: int, weighted: bool) ->
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
+                    batch["text_key"],
                     pa.array(_class_ids(doc, shingle, len(batch))),
                     pa.ListArray.from_arrays(ends, band.reshape(-1).view(np.int64)),
                 ],
-                ["doc_id", "class", "bands"],
+                ["doc_id", "text_key", "class", "bands"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sign, SIGNED)
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(sign, SIGNED)
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
@@ -145,7 +146,7 @@ def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return both.filter(shared >= threshold * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
-def near_duplicates(
+def _verdicts(
     docs: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
@@ -154,14 +155,7 @@ def near_duplicates(
     leaders: int = 3,
     weighted: bool = False,
 ) -> DataFrame:
-    """Per row of `docs`: doc_id, group_id (the smallest doc_id of its group of
-    near-duplicates), group_size and kept (whether it is that smallest one).
-
-    Two texts are linked if the Jaccard similarity of their shingle sets is `threshold` or
-    more. With `weighted`, signatures count how often a shingle occurs, so that repeated
-    passages weigh more in finding candidates. Null, empty and blank texts are groups of
-    their own. Rows that share a doc_id and their text are all kept or all not. Other columns
-    are not read."""
+    """The rows of `near_duplicates` with text_key, a hash of the text, beside doc_id."""
     signed = stored(_sign(docs, shingle_words, bands, rows, weighted), "signatures")
     classes = signed.filter("class != 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     pairs = stored(_candidates(classes, leaders), "candidate-pairs")
@@ -175,16 +169,40 @@ def near_duplicates(
     more = _links(_open_pairs(classes, sets, roots, threshold), sets, threshold)
     roots = connected(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
-    members = signed.select("doc_id", "class").join(roots.select(F.col("node").alias("class"), "root"), "class", "left")
+    members = signed.select("doc_id", "text_key", "class").join(roots.select(F.col("node").alias("class"), "root"), "class", "left")
     own = F.when(F.col("class") == 0, F.struct(F.lit(True).alias("alone"), F.col("doc_id").alias("id")))
-    members = members.select("doc_id", F.coalesce(own, F.struct(F.lit(False).alias("alone"), F.coalesce("root", "class").alias("id"))).alias("group"))
+    grouped = F.coalesce(own, F.struct(F.lit(False).alias("alone"), F.coalesce("root", "class").alias("id")))
+    members = members.select("doc_id", "text_key", grouped.alias("group"))
     groups = members.groupBy("group").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))
     return members.join(groups, "group").select(
-        "doc_id", "group_id", "group_size", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept")
+        "doc_id", "text_key", "group_id", "group_size", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept")
     )
 
 
+def near_duplicates(
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    bands: int = 25,
+    rows: int = 5,
+    leaders: int = 3,
+    weighted: bool = False,
+) -> DataFrame:
+    """Per row of `docs`: doc_id, group_id (the smallest doc_id of its group of
+    near-duplicates), group_size and kept (whether it is that smallest one).
+
+    Two texts are linked if the Jaccard similarity of their shingle sets is `threshold` or
+    more. With `weighted`, signatures count how often a shingle occurs, so that repeated
+    passages weigh more in finding candidates. Null, empty and blank texts are groups of
+    their own. Rows that share a doc_id and their text are all kept or all not. Other columns
+    are not read."""
+    return _verdicts(docs, threshold, shingle_words, bands, rows, leaders, weighted).drop("text_key")
+
+
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows of `docs` that stay: one document of each group, with all its columns."""
-    dropped = near_duplicates(docs, **options).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of `docs` that stay: one document of each group, with all its columns.
+
+    Rows go by doc_id and text, so another text under the doc_id of a near-duplicate stays."""
+    dropped = _verdicts(docs, **options).filter("not kept").select("doc_id", F.col("text_key").alias("_text_key")).distinct()
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    return keyed.join(dropped, ["doc_id", "_text_key"], "left_anti").select(*docs.columns)

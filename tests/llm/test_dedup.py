@@ -111,6 +111,13 @@ def test_near_duplicates_are_the_linked_groups(spark):
     assert sorted(r.doc_id for r in left.collect()) == sorted(set(root))
 
 
+def test_another_text_under_a_dropped_id_stays(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    texts = [(1, text), (2, text + " more"), (2, "a text of its own that is like no other"), (3, None)]
+    left = near_dedup.drop_near_duplicates(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.text) for r in left} == {texts[0], *texts[2:]}
+
+
 def test_links_beside_a_large_group_are_found(spark):
     """Made-up texts: many copies of one text, and twins that are close to each other but only
     fairly close to those copies, so that all of them meet in the same buckets."""
