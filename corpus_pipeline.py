@@ -15,9 +15,14 @@ from meteolake.llm.storage import stored
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the model can tell; those without text or letters go."""
+    """Documents in a language that the model can tell, with that language as their `lang`;
+    those without text or letters go."""
     model = language_id.train_language_model(docs)
-    return docs.filter(language_id.identify_language(F.col("text"), model)["lang"] != language_id.UNDETERMINED)
+    found = F.array(language_id.identify_language(F.col("text"), model)["lang"])
+
+    # A filter on the model's answer would make Spark run the model again for the column.
+    known = F.explode(F.filter(found, lambda lang: lang != language_id.UNDETERMINED))
+    return docs.select("*", known.alias("_found")).withColumn("lang", F.col("_found")).drop("_found")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
