@@ -34,7 +34,7 @@ class HashTables:
 
     def __init__(self, vectors: np.ndarray, max_norm: float, tables: int, projections: int, width: float, seed: int):
         rng = np.random.default_rng(seed)
-        self.vectors, self.width = vectors, width * max_norm
+        self.vectors, self.max_norm, self.width = vectors, max_norm, width * max_norm
         self.directions = rng.standard_normal((tables, vectors.shape[1] + 1, projections))
         self.shifts = rng.uniform(0, self.width, (tables, 1, projections))
         fill = np.sqrt(np.maximum(max_norm**2 - (vectors**2).sum(1, keepdims=True), 0))
@@ -43,8 +43,13 @@ class HashTables:
         self.buckets = [np.unique(s, axis=0, return_inverse=True) for s in slots]
 
     def candidates(self, queries: np.ndarray, probes: int) -> np.ndarray:
-        """For each query and vector of the block: whether any table's first `probes` buckets hold it."""
+        """For each query and vector of the block: whether any table's first `probes` buckets hold it.
+
+        Queries are hashed at the norm of the indexed vectors. That keeps the order of their inner
+        products, while a short query would lie almost equally far from all buckets."""
         found = np.zeros((len(queries), len(self.vectors)), bool)
+        queries = queries / np.abs(queries).max(axis=1, keepdims=True)
+        queries = queries * (self.max_norm / np.linalg.norm(queries, axis=1, keepdims=True))
         lifted = np.hstack([queries, np.zeros((len(queries), 1))])
         for (slots, bucket_of), directions, shift in zip(self.buckets, self.directions, self.shifts):
             place = (lifted @ directions + shift) / self.width

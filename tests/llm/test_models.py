@@ -68,6 +68,17 @@ def test_neighbours_against_brute_force(spark):
     assert np.mean(hits) >= 0.95
 
 
+def test_neighbours_of_short_queries_among_vectors_of_mixed_norms(spark):
+    rng = np.random.default_rng(5)
+    held, asked = rng.standard_normal((2000, 16)), rng.standard_normal((100, 16)) * 0.003
+    held *= rng.uniform(0.2, 1, (2000, 1)) / np.linalg.norm(held, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(held)], "vec_id long, embedding array<double>")
+    queries = spark.createDataFrame([(-1 - i, v.tolist()) for i, v in enumerate(asked)], vectors.schema)
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(vectors, queries, probes=100).collect()}
+    best = np.argsort(-(asked @ held.T), axis=1)[:, :20]
+    assert np.mean([(-1 - i, int(v)) in found for i, row in enumerate(best) for v in row]) >= 0.95
+
+
 def test_neighbours_leave_out_unusable_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [2.0, 0.0]), (3, None), (4, [0.0, 0.0]), (5, [nan, 1.0]), (6, [inf, 1.0]), (7, [None, 1.0]), (8, [0.5, 9.0])]
