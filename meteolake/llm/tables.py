@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meteolake.llm import (
     byte_bpe,
     exact_dedup,
+    fill_in_middle,
     language_id,
     mixing,
     near_dedup,
@@ -126,3 +127,12 @@ def encode_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of each document."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def documents_for_infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut and ordered to learn infilling, with the SHA-256 of the result
+    and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    digests = [F.sha2(text.cast("binary"), 256).alias(name) for name, text in [("output_sha256", F.col("output")), ("restored_sha256", restored)]]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
