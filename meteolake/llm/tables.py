@@ -17,6 +17,7 @@ from meteolake.llm import (
     exact_dedup,
     fill_in_middle,
     language_id,
+    main_text,
     mixing,
     near_dedup,
     neighbours,
@@ -136,3 +137,8 @@ def documents_for_infilling(spark: SparkSession, folder: str) -> DataFrame:
     restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
     digests = [F.sha2(text.cast("binary"), 256).alias(name) for name, text in [("output_sha256", F.col("output")), ("restored_sha256", restored)]]
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return main_text.extract_main_text(_table(spark, folder, "pages"))
