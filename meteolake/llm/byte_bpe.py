@@ -86,7 +86,7 @@ class ByteBpe:
 
 @lru_cache(maxsize=1)
 def _codec(vocabulary: bytes) -> ByteBpe:
-    """One codec per worker process, so that its memory of words serves all tasks."""
+    """One codec per worker process: making its model takes longer than a small task."""
     tokens = vocabulary.split(b"\n")
     return ByteBpe({base64.b64decode(token): rank for rank, token in enumerate(tokens)})
 

@@ -1,4 +1,4 @@
-"""Byte-level BPE over whole columns of text, with each distinct word encoded once per worker.
+"""Byte-level BPE over whole columns of text, with each distinct word of a column encoded once.
 
 BPE never merges across pre-tokens, so a text's ids are the joined ids of its pre-tokens.
 Texts are cut at spaces first: a space before a visible character always begins a new
@@ -7,7 +7,7 @@ pre-token, so each space-separated word can be looked up as a whole."""
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,42 +20,22 @@ from meteolake.llm.text_arrays import ranges
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class Recent:
-    """Remembers the results of `make` for the keys used lately: `limit` to twice as many."""
-
-    def __init__(self, make: Callable[[list[str]], list[bytes]], limit: int):
-        self.make, self.limit = make, limit
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def of(self, keys: list[str]) -> list[bytes]:
-        if len(self.recent) > self.limit:
-            self.recent, self.older = {}, self.recent
-        new = []
-        for key in dict.fromkeys(keys):
-            if key not in self.recent:
-                if key in self.older:
-                    self.recent[key] = self.older[key]
-                else:
-                    new.append(key)
-        self.recent.update(zip(new, self.make(new) if new else []))
-        return list(map(self.recent.__getitem__, keys))
-
-
 class PretokenEncoder:
     """Encodes columns of text; `encode_pieces` gives the ids of each pre-token it is handed.
 
-    Ids are kept as little-endian 32-bit bytes."""
+    Ids are kept as little-endian 32-bit bytes. Nothing is remembered from one column to the
+    next: looking words up in a large memory took as long as encoding them again."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], limit: int = 100_000):
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]]):
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.pieces = Recent(encode_pieces, limit)
-        self.words = Recent(self._split_and_encode, limit)
+        self.encode_pieces = encode_pieces
 
     def _split_and_encode(self, texts: list[str]) -> list[bytes]:
-        split = [self.split(t) for t in texts]
-        ids = iter(self.pieces.of([p for pieces in split for p in pieces]))
-        return [b"".join(islice(ids, len(pieces))) for pieces in split]
+        # A space and ASCII letters are one pre-token.
+        split = [[t] if t[1:].isalpha() and t.isascii() and (t[0] == " " or t[0].isalpha()) else self.split(t) for t in texts]
+        pieces = list(dict.fromkeys(chain.from_iterable(split)))
+        ids = dict(zip(pieces, self.encode_pieces(pieces) if pieces else []))
+        return [ids[parts[0]] if len(parts) == 1 else b"".join(map(ids.__getitem__, parts)) for parts in split]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the offsets at which each text's ids begin and end.
@@ -75,9 +55,7 @@ class PretokenEncoder:
         blank[offsets[:-1]] = False
         whole = np.add.reduceat(blank, offsets[:-1], dtype=np.int64) > 0 if len(texts) else np.zeros(0, bool)
         firsts = [distinct[c] for c in code[offsets[:-1]]]
-        entries = self.words.of([" " + w for w in distinct])
-        entries += self.words.of(firsts)
-        entries += self._split_and_encode(texts.filter(pa.array(whole)).to_pylist())
+        entries = self._split_and_encode([" " + w for w in distinct] + firsts + texts.filter(pa.array(whole)).to_pylist())
         entries.append(b"")
         code[np.repeat(whole, np.diff(offsets))] = len(entries) - 1
         own = len(distinct) + np.arange(len(texts))

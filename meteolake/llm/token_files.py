@@ -11,6 +11,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,24 +23,38 @@ from meteolake.llm.pretokens import PretokenEncoder
 from meteolake.llm.text_arrays import slices
 from meteolake.llm.word_packing import BLOCK, pack, unpack
 
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 8 << 20
 FILE_SCHEMA = "file_no int, doc_id long, start_in_file long, n_tokens long, block_words array<int>, words binary"
 IDS_SCHEMA = "file_no int, doc_id long, start_in_file long, ids array<long>"
 DIGEST_SCHEMA = "file_no int, doc_id long, start_in_file long, n_tokens long, ids_crc32 long"
 
 
+def _letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: bytes that print keep
+    their own, the others take those from 256 on in order."""
+    printing = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printing]
+    return {b: chr(b) for b in printing} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> PretokenEncoder:
-    """One encoder per worker process, so that its memory of words serves all tasks."""
+    """Pre-tokens go to the tokenizer's model directly, so special tokens in a text are ordinary text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    model = Tokenizer.from_str(tokenizer)
-    model.encode_special_tokens = True  # their strings in a text are ordinary text
+    merge, letters = Tokenizer.from_str(tokenizer).model.tokenize, _letters()
+
+    def in_letters(piece: str) -> str:
+        if piece.isascii() and piece.isprintable():  # only the space has another letter
+            return piece.replace(" ", letters[0x20])
+        return piece.encode().decode("latin-1").translate(letters)
 
     def encode(pieces: list[str]) -> list[bytes]:
-        found = model.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        merged = [[token.id for token in merge(in_letters(p))] for p in pieces]
+        data = np.fromiter(chain.from_iterable(merged), "<u4").tobytes()
+        ends = [0, *accumulate(4 * len(ids) for ids in merged)]
+        return [data[a:b] for a, b in pairwise(ends)]
 
     return PretokenEncoder(encode)
 

@@ -1,6 +1,7 @@
 """Token coding: exact round trips, and the same ids as the libraries give for whole texts."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -99,3 +100,20 @@ def test_token_files_of_no_documents(spark, scratch_dir):
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
         token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), file.read(), f"{scratch_dir}/none")
     assert token_files.read_token_digests(spark, f"{scratch_dir}/none").collect() == []
+
+
+def test_texts_without_spaces_leave_no_memory_behind(codec):
+    """Each made-up passage is one long word that never comes again."""
+    own, _ = codec
+    rng = np.random.default_rng(1)
+
+    def encode_new_passages() -> int:
+        for _ in range(3):
+            own.encode(pa.array(["".join(map(chr, rng.integers(0x4E00, 0x9000, 2000))) for _ in range(50)]))
+        return tracemalloc.get_traced_memory()[0]
+
+    tracemalloc.start()
+    before = encode_new_passages()
+    after = [encode_new_passages() for _ in range(3)][-1]
+    tracemalloc.stop()
+    assert after - before < 100_000
