@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from meteolake.operators.facts import complete_facts, pick_per_key
 from meteolake.operators.ids import assign_consecutive_ids
+from meteolake.plans.runs import logged_run, now
 from meteolake.schemas import FACT_COLUMNS, FACT_KEY, SILVER_MEASURES
 from meteolake.sources.warehouse import Warehouse, fact_month
 
@@ -62,9 +63,14 @@ def upsert_weather_daily(
 ) -> UpsertResult:
     """Merge the newest forecasts into `weather_daily` and log rows inserted and updated.
     Months without a forecast are neither read nor written."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    load_time = load_time or now
+    load_time = load_time or now()
     warehouse.create_tables()
+    with logged_run(warehouse, "weather_upsert") as run:
+        run.rows_inserted, run.rows_updated = _merge_newest(silver, warehouse, load_time)
+    return UpsertResult(warehouse.read("weather_daily").select(*MERGED_COLUMNS), run.rows_inserted, run.rows_updated)
+
+
+def _merge_newest(silver: DataFrame, warehouse: Warehouse, load_time: dt.datetime) -> tuple[int, int]:
     winners = latest_winners(silver, warehouse.read("locations")).checkpoint(eager=True)
     months = [r[0] for r in winners.select(fact_month(F.col("weatherdate"))).distinct().collect()]
     first_id = warehouse.next_id("weather_daily")
@@ -75,13 +81,7 @@ def upsert_weather_daily(
         merged = merged.observe(seen, F.count_if("updated").alias("updated"))
         warehouse.replace_months("weather_daily", merged.select(*FACT_COLUMNS, "updated"), months)
         updated = int(seen.get["updated"])
-    ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    log = spark.createDataFrame(
-        [(warehouse.reserve_ids("etl_run_log", 1), "weather_upsert", now, ended, "success", inserted, updated, None)],
-        warehouse.read("etl_run_log").schema,
-    )
-    warehouse.append("etl_run_log", log)
-    return UpsertResult(table=warehouse.read("weather_daily").select(*MERGED_COLUMNS), rows_inserted=inserted, rows_updated=updated)
+    return inserted, updated
 
 
 # Reference SQL for DuckDB of the merged table's rows (new ids left out, since their

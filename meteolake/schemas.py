@@ -120,6 +120,30 @@ RUN_LOG_SCHEMA = T.StructType(
     ]
 )
 
+# Places that were registered twice, with the place that each was merged into.
+MERGED_LOCATIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("location_id", T.LongType()),
+        T.StructField("survivor_id", T.LongType()),
+        T.StructField("merged_at", T.TimestampNTZType()),
+    ]
+)
+
+# Facts taken out of the warehouse, as they were, with the reason.
+REMOVED_FACTS_SCHEMA = T.StructType(
+    [*FACTS_SCHEMA.fields, T.StructField("reason", T.StringType()), T.StructField("removed_at", T.TimestampNTZType())]
+)
+
+# Forecast documents that a job did not load, with the reason; `source` is a file or a fetch.
+REFUSED_DOCUMENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("location_id", T.LongType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 RAW_SCHEMA = T.StructType(
     [
         T.StructField("location_id", T.LongType()),

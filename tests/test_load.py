@@ -264,7 +264,7 @@ def test_two_warehouse_objects_in_turn(spark, scratch_dir):
 def test_a_stop_after_reserving_ids_repeats_none(spark, scratch_dir):
     wh = warehouse(spark, scratch_dir)
     assert wh.reserve_ids("locations", 5) == 3
-    assert Warehouse(spark, wh.root).next_id("locations") == 8
+    assert Warehouse(spark, wh.root, wh.database).next_id("locations") == 8
 
 
 def test_a_replayed_arrival_keeps_a_refused_run_out(spark, scratch_dir):
