@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-import unicodedata
+from functools import reduce
+from operator import and_
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from meteolake.schemas import PLACE_REQUIRED
 
 NAMES = ["city", "state_name", "country"]
 
 
-@F.pandas_udf(StringType())
-def _composed(text: pd.Series) -> pd.Series:
-    """Text in Unicode normal form C, for which Spark has no function."""
-    return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
+def _composed(text: Column) -> Column:
+    """Text in Unicode normal form C, by the Unicode library that Spark's collations use."""
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), F.coalesce(text, F.lit("")), F.lit(False))
+    return F.when(text.isNotNull(), composed)
 
 
 def _same_name(name: Column) -> Column:
@@ -34,7 +33,7 @@ def match_place_requests(requests: DataFrame, locations: DataFrame) -> DataFrame
     place, `first_request_no` the first request for it."""
     place = [*[_same_name(F.col(c)).alias(c) for c in NAMES], "lat", "long"]
     key = [*NAMES, "lat", "long"]
-    asked = requests.dropna(subset=PLACE_REQUIRED).select("request_no", *place)
+    asked = requests.where(reduce(and_, [F.col(c).isNotNull() for c in PLACE_REQUIRED])).select("request_no", *place)
     known = locations.select("location_id", *place).groupBy(*key).agg(F.min("location_id").alias("location_id"))
     first = asked.groupBy(*key).agg(F.min("request_no").alias("first_request_no")).join(known, key, "left")
     status = (

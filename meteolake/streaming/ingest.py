@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake.plans.load import load_weather_daily
-from meteolake.schemas import SILVER_SCHEMA
+from meteolake.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 from meteolake.sources.files import rows_if_present
 from meteolake.sources.warehouse import Warehouse
 
@@ -29,26 +29,50 @@ PIPELINE = "weather_incremental"
 PENDING_SCHEMA = T.StructType([*SILVER_SCHEMA.fields, T.StructField("epoch", T.LongType())])
 
 
-def _pending(spark: SparkSession, path: str, epoch: int | None) -> DataFrame:
-    """The rows that micro-batch `epoch` left pending, or the last one to leave any."""
+def _pending(spark: SparkSession, path: str, epoch: int) -> DataFrame:
+    """The rows that micro-batch `epoch` left pending."""
     rows = rows_if_present(lambda: spark.read.schema(PENDING_SCHEMA).parquet(path))
     if rows is None:
         return spark.createDataFrame([], SILVER_SCHEMA)
-    if epoch is None:
-        epoch = rows.agg(F.max("epoch")).first()[0]
     return rows.where(F.col("epoch") == F.lit(epoch)).drop("epoch")
 
 
-def _load_epoch(spark: SparkSession, batch: DataFrame, epoch: int, warehouse: Warehouse, pending_path: str,
+def _loaded_runs(spark: SparkSession, state: str, before: int) -> DataFrame:
+    """(batch_id) of the runs that micro-batches before this one loaded or refused."""
+    rows = rows_if_present(lambda: spark.read.schema("batch_id long, epoch long").parquet(f"{state}/loaded"))
+    if rows is None:
+        return spark.createDataFrame([], "batch_id long")
+    return rows.where(F.col("epoch") < before).select("batch_id").distinct()
+
+
+def late_rows(spark: SparkSession, checkpoint_path: str) -> DataFrame:
+    """Silver rows that came after their run had been loaded or refused, each different row
+    once. They are kept here and not loaded, since a run is judged as a whole."""
+    rows = rows_if_present(lambda: spark.read.schema(SILVER_SCHEMA).parquet(f"{checkpoint_path.rstrip('/')}/late"))
+    return spark.createDataFrame([], SILVER_SCHEMA) if rows is None else rows.distinct()
+
+
+def _load_runs(spark: SparkSession, runs: DataFrame, epoch: int, warehouse: Warehouse, state: str, load_time: dt.datetime | None) -> None:
+    """Load complete runs. They are noted first: a replay does not count its own runs as loaded."""
+    if runs.isEmpty():
+        return
+    runs.select("batch_id").distinct().write.mode("append").parquet(f"{state}/loaded/epoch={epoch}")
+    load_weather_daily(spark, runs, warehouse, load_time=load_time, pipeline=PIPELINE)
+
+
+def _load_epoch(spark: SparkSession, batch: DataFrame, epoch: int, warehouse: Warehouse, state: str,
                 load_time: dt.datetime | None) -> None:
     """Load the runs that are complete with `batch`, and leave the newest one pending."""
-    rows = batch.unionByName(_pending(spark, pending_path, epoch - 1)).checkpoint(eager=True)
+    loaded = _loaded_runs(spark, state, epoch).checkpoint(eager=True)
+    late = batch.join(loaded, "batch_id", "left_semi").select(*SILVER_COLUMNS)
+    if not late.isEmpty():
+        late.write.mode("append").parquet(f"{state}/late")
+    rows = batch.unionByName(_pending(spark, f"{state}/pending", epoch - 1))
+    rows = rows.join(loaded, "batch_id", "left_anti").select(*SILVER_COLUMNS).checkpoint(eager=True)
     last = rows.agg(F.max("batch_id")).first()[0]
-    complete = rows.where(F.col("batch_id") < F.lit(last))
-    if complete.take(1):
-        load_weather_daily(spark, complete, warehouse, load_time=load_time, pipeline=PIPELINE)
+    _load_runs(spark, rows.where(F.col("batch_id") < F.lit(last)), epoch, warehouse, state, load_time)
     # A replay adds the same rows again, and repeated rows change no run's outcome.
-    rows.where(F.col("batch_id") == F.lit(last)).write.mode("append").parquet(f"{pending_path}/epoch={epoch}")
+    rows.where(F.col("batch_id") == F.lit(last)).write.mode("append").parquet(f"{state}/pending/epoch={epoch}")
 
 
 def incremental_ingest(
@@ -62,15 +86,15 @@ def incremental_ingest(
 ) -> None:
     """Load every silver row not yet seen by the checkpoint, keeping the newest run
     pending (see the module notes), then stop. With `flush`, the pending run is loaded
-    too; it stays on file, and loading it again inserts nothing."""
-    pending_path = f"{checkpoint_path.rstrip('/')}/pending"
+    too. Rows that come after their run was loaded are kept (:func:`late_rows`)."""
+    state = checkpoint_path.rstrip("/")
     reader = spark.readStream.schema(SILVER_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(silver_dir)
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
-        _load_epoch(spark, batch, epoch_id, warehouse, pending_path, load_time)
+        _load_epoch(spark, batch, epoch_id, warehouse, state, load_time)
 
     query = (
         rows.writeStream.foreachBatch(load_batch)
@@ -80,6 +104,8 @@ def incremental_ingest(
     )
     query.awaitTermination()
     if flush:
-        pending = _pending(spark, pending_path, None)
-        if pending.take(1):
-            load_weather_daily(spark, pending, warehouse, load_time=load_time, pipeline=PIPELINE)
+        last = rows_if_present(lambda: spark.read.schema(PENDING_SCHEMA).parquet(f"{state}/pending"))
+        last = None if last is None else last.agg(F.max("epoch")).first()[0]
+        if last is not None:
+            pending = _pending(spark, f"{state}/pending", last).join(_loaded_runs(spark, state, last + 1), "batch_id", "left_anti")
+            _load_runs(spark, pending.select(*SILVER_COLUMNS), last, warehouse, state, load_time)

@@ -32,8 +32,8 @@ DOCUMENT = {
 
 # Made-up places for the test.
 SEED = [
-    (1, "Marlwick", "Maryland", "USA", 39.4143, 77.4105),
-    (2, "Brackmoor", "Maryland", "USA", 39.2905, 76.6104),
+    (1, "Marlwick", "Velmark", "Quoria", -12.5, 143.25),
+    (2, "Brackmoor", "Velmark", "Quoria", -13.75, 144.5),
 ]
 
 
@@ -58,9 +58,9 @@ def test_one_document_end_to_end(spark):
     locations = spark.createDataFrame(SEED, LOCATIONS_SCHEMA)
     report = [tuple(r) for r in daily_report(locations, facts).collect()]
     assert report == [
-        ("Marlwick", "Maryland", "01-01-2027", 42, 20, 1.3, 7),
-        ("Marlwick", "Maryland", "12-31-2026", 33, -3, 0.0, 11),
-        ("Brackmoor", "Maryland", None, None, None, None, None),
+        ("Marlwick", "Velmark", "01-01-2027", 42, 20, 1.3, 7),
+        ("Marlwick", "Velmark", "12-31-2026", 33, -3, 0.0, 11),
+        ("Brackmoor", "Velmark", None, None, None, None, None),
     ]
     order = {r.weatherday: r.position for r in report_day_order(locations, facts).collect()}
     assert order == {"01-01-2027": 1, "12-31-2026": 2, None: 3}
@@ -153,7 +153,7 @@ def test_day_label_ignores_session_zone(spark, zone):
 
 
 def test_same_named_places_merge_in_report(spark):
-    locations = spark.createDataFrame(SEED + [(3, "Brackmoor", "Maryland", "USA", 39.29, 76.61)], LOCATIONS_SCHEMA)
+    locations = spark.createDataFrame(SEED + [(3, "Brackmoor", "Velmark", "Quoria", -13.7, 144.5)], LOCATIONS_SCHEMA)
     facts = spark.createDataFrame([], FACTS_SCHEMA)
     rows = daily_report(locations, facts).collect()
     assert sorted(r.city for r in rows) == ["Brackmoor", "Marlwick"]

@@ -13,23 +13,24 @@ from pyspark.sql import functions as F
 
 from meteolake.operators.flatten import transform_documents
 from meteolake.operators.reports import daily_report
-from meteolake.plans.jdbc_load import jdbc_load
+from meteolake.operators.runlog import unfinished_runs
+from meteolake.plans.jdbc_load import insert_statement, jdbc_load
 from meteolake.plans.load import LOADED_FACTS_SQL, load_weather_daily, manual_fact_insert
 from meteolake.plans.seed import seed_locations
 from meteolake.plans.upsert import upsert_weather_daily
 from meteolake.schemas import LOCATIONS_SCHEMA, SILVER_SCHEMA
 from meteolake.sources.bronze import read_bronze
-from meteolake.sources.jdbc import FACTS_DDL, LOCATIONS_DDL, JdbcDatabase
+from meteolake.sources.jdbc import FACTS_DDL, LOCATIONS_DDL, STAGING_DDL, JdbcDatabase
 from meteolake.sources.warehouse import Warehouse
-from meteolake.streaming.ingest import _load_epoch, incremental_ingest
+from meteolake.streaming.ingest import _load_epoch, incremental_ingest, late_rows
 from tests.conftest import assert_same_rows, duckdb_result, read_table, sf_dir
 
 LOAD_TIME = dt.datetime(2027, 1, 2, 6, 0)
 
 # Made-up places and forecast rows for the load rules.
 PLACES = [
-    (1, "Marlwick", "Maryland", "USA", 41.2507, -70.3311),
-    (2, "Brackmoor", "Maryland", "USA", 41.9016, -71.0452),
+    (1, "Marlwick", "Velmark", "Quoria", 41.2507, -70.3311),
+    (2, "Brackmoor", "Velmark", "Quoria", 41.9016, -71.0452),
 ]
 
 
@@ -197,11 +198,11 @@ def test_seed_locations_rules(spark, scratch_dir):
     # too long, one incomplete, and a repeat of a registered place.
     requests = spark.createDataFrame(
         [
-            (10, "Stonemere", "Maryland", "USA", 39.0832, -77.1529),
-            (11, "Annaholme" + " " * 60, "Maryland", "USA", 38.9764, -76.4896),
-            (12, "X" * 51, "Maryland", "USA", 1.0, 1.0),
-            (13, None, "Maryland", "USA", 1.0, 1.0),
-            (14, "Marlwick", "Maryland", "USA", 41.2507, -70.3311),
+            (10, "Stonemere", "Velmark", "Quoria", -21.125, 95.5),
+            (11, "Annaholme" + " " * 60, "Velmark", "Quoria", -20.0, 96.75),
+            (12, "X" * 51, "Velmark", "Quoria", 1.0, 1.0),
+            (13, None, "Velmark", "Quoria", 1.0, 1.0),
+            (14, "Marlwick", "Velmark", "Quoria", 41.2507, -70.3311),
         ],
         "request_no long, city string, state_name string, country string, lat double, long double",
     )
@@ -278,3 +279,52 @@ def test_a_replayed_arrival_keeps_a_refused_run_out(spark, scratch_dir):
 def test_silver_rows_without_a_run_are_refused(spark, scratch_dir):
     with pytest.raises(ValueError):
         load_weather_daily(spark, silver(spark, [row(1, "2026-03-01", 1.0, None)]), warehouse(spark, scratch_dir))
+
+
+def test_rows_after_their_run_are_kept_and_not_loaded(spark, scratch_dir):
+    """Run 1 is refused and run 2 loaded; then a good row of each comes, and run 3 goes on."""
+    wh, state = warehouse(spark, scratch_dir), os.path.join(scratch_dir, "state")
+    arrivals = [
+        [row(99, "2026-03-01", 1.0, 1), row(1, "2026-03-02", 2.0, 2), row(1, "2026-03-03", 3.0, 3)],
+        [row(1, "2026-03-04", 4.0, 1), row(1, "2026-03-05", 5.0, 2), row(1, "2026-03-06", 6.0, 3), row(1, "2026-03-07", 7.0, 4)],
+    ]
+    for epoch in (0, 0, 1, 1):
+        _load_epoch(spark, silver(spark, arrivals[epoch]), epoch, wh, state, LOAD_TIME)
+    assert sorted(r.temperature_max for r in wh.read("weather_daily").collect()) == [2, 3, 6]
+    assert sorted((r.batch_id, r.weatherdate) for r in late_rows(spark, state).collect()) == [(1, "2026-03-04"), (2, "2026-03-05")]
+
+
+def test_a_stopped_load_stays_open_and_its_rerun_ends_it(spark, scratch_dir, monkeypatch):
+    wh, append = warehouse(spark, scratch_dir), Warehouse.append
+    rows = silver(spark, [row(1, "2026-03-01", 1.0, 1), row(2, "2026-03-01", 1.0, 1), row(1, "2026-03-02", 1.0, 2)])
+
+    def stop_after_facts(self, table, added):
+        append(self, table, added)
+        if table == "weather_daily":
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(Warehouse, "append", stop_after_facts)
+    with pytest.raises(KeyboardInterrupt):
+        load_weather_daily(spark, rows, wh, load_time=LOAD_TIME)
+    monkeypatch.undo()
+    open_runs = unfinished_runs(wh.read("etl_run_log")).collect()
+    assert [r.status for r in open_runs] == ["running"] * 2
+    again = rows.unionByName(silver(spark, [row(1, "2026-03-03", 1.0, 1)]))
+    log = load_weather_daily(spark, again, wh, load_time=LOAD_TIME).run_log.collect()
+    assert {r.batch_id: r.rows_inserted for r in log} == {1: 3, 2: 1}
+    assert {r.run_id for r in log} == {r.run_id for r in open_runs} and wh.read("etl_run_log").count() == 2
+    assert unfinished_runs(spark.table(f"{wh.database}.etl_run_log")).count() == 0
+
+
+def test_insert_statements():
+    plain = insert_statement("facts", "staged", 7)
+    assert "SELECT DISTINCT" in plain and "ON CONFLICT" not in plain
+    assert insert_statement("facts", "staged", 7, on_conflict=True) == plain + " ON CONFLICT (location_id, weatherdate) DO NOTHING"
+    assert JdbcDatabase("jdbc:postgresql://host/db").knows_on_conflict and not JdbcDatabase("jdbc:derby:memory:x").knows_on_conflict
+
+
+def test_a_row_staged_twice_is_inserted_once(spark):
+    db = JdbcDatabase(url=f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true", stores_nan=False)
+    staged = "INSERT INTO staged VALUES (1, TIMESTAMP('2026-03-01 00:00:00'), 1, 1, 0.5, 1, 7)"
+    db.execute(spark, [FACTS_DDL.format(table="facts"), STAGING_DDL.format(table="staged"), staged, staged])
+    assert db.execute(spark, [insert_statement("facts", "staged", 7)]) == [1]

@@ -5,17 +5,18 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import inspect
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from meteolake.operators.reports import place_daily_facts
 from meteolake.plans import tables
 from tests.conftest import read_table, sf_dir
 
-READ_QUERIES = [name for name in dir(tables) if not name.startswith("_") and name not in ("read", "read_table",
-                "DataFrame", "SparkSession", "annotations", "bronze", "constraints", "facts", "flatten", "raw",
-                "reports", "runlog", "assign_fact_ids")]
+READ_QUERIES = [name for name, value in inspect.getmembers(tables, inspect.isfunction)
+                if value.__module__ == tables.__name__ and name not in ("read", "assign_fact_ids")]
 
 
 def plan_text(df) -> str:
@@ -72,5 +73,7 @@ def test_stored_keys_read_only_for_loaded_months(spark, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), database=f"t_{uuid.uuid4().hex[:8]}")
     wh.create_tables()
     wh.append("weather_daily", read_table(spark, folder, "weather_daily"))
-    text = plan_text(wh.read("weather_daily", months=["2026-06"]).select("location_id", "weatherdate"))
-    assert "PartitionFilters: [isnotnull(weather_month" in text and "2026-06" in text
+    files = wh.read("weather_daily", months=["2026-06"]).select(F.input_file_name()).distinct().collect()
+    assert files and all("weather_month=2026-06/" in file[0] for file in files)
+    table = plan_text(spark.table(f"{wh.database}.weather_daily").where("weatherdate = '2026-06-03'"))
+    assert "table_version" in table.split("PartitionFilters: [")[1].split("]")[0]

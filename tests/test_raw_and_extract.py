@@ -24,7 +24,7 @@ AT = dt.datetime(2026, 6, 1, 6, 5)
 def good_body(**override):
     # A made-up forecast response.
     body = {
-        "latitude": 39.4,
+        "latitude": -12.5,
         "longitude": -77.4,
         "timezone": "GMT",
         "daily_units": {"temperature_2m_max": "°F"},
@@ -123,8 +123,8 @@ def stub_fetch(latitude, longitude, start, end):
 def test_extract_stores_bronze_and_reports_failures(spark, scratch_dir):
     # Made-up places; the third is refused by the stub service.
     places = spark.createDataFrame(
-        [(1, "Frederick", "Maryland", "USA", 39.4, -77.4), (2, "Annapolis ", "Maryland", "USA", 38.9, -76.4),
-         (3, "North", "Maryland", "USA", 85.0, -76.4)],
+        [(1, "Ostrabek", "Velmark", "Quoria", -12.5, 143.2), (2, "Pellgrave ", "Velmark", "Quoria", -14.1, 150.9),
+         (3, "North", "Velmark", "Quoria", 85.0, 12.0)],
         LOCATIONS_SCHEMA,
     )
     bronze, attempts = os.path.join(scratch_dir, "bronze"), os.path.join(scratch_dir, "attempts")
@@ -132,8 +132,8 @@ def test_extract_stores_bronze_and_reports_failures(spark, scratch_dir):
                               horizon_days=30, parallelism=2, attempts=2)
     status = {r.location_id: (r.file_name, r.status, r.error is None) for r in first.status.collect()}
     assert status == {
-        1: ("weather_1_frederick.json", "ok", True),
-        2: ("weather_2_annapolis_.json", "ok", True),
+        1: ("weather_1_ostrabek.json", "ok", True),
+        2: ("weather_2_pellgrave_.json", "ok", True),
         3: ("weather_3_north.json", "error", False),
     }
     docs = read_bronze(spark, bronze)
@@ -162,7 +162,7 @@ def test_a_repeated_task_calls_no_place_twice(spark, scratch_dir):
                 raise SystemExit("made-up loss of the worker")
         return stub_fetch(latitude, longitude, start, end)
 
-    places = spark.createDataFrame([(i, f"City {i}", "Maryland", "USA", float(i), 0.0) for i in (1, 2, 3)], LOCATIONS_SCHEMA)
+    places = spark.createDataFrame([(i, f"City {i}", "Velmark", "Quoria", float(i), 0.0) for i in (1, 2, 3)], LOCATIONS_SCHEMA)
     bronze, attempts = os.path.join(scratch_dir, "bronze"), os.path.join(scratch_dir, "attempts")
 
     def extract():
@@ -184,7 +184,7 @@ def test_extract_times_out_a_slow_transport(spark, scratch_dir):
         time.sleep(5)
         return stub_fetch(latitude, longitude, start, end)
 
-    places = spark.createDataFrame([(1, "Frederick", "Maryland", "USA", 39.4, -77.4)], LOCATIONS_SCHEMA)
+    places = spark.createDataFrame([(1, "Ostrabek", "Velmark", "Quoria", -12.5, 143.2)], LOCATIONS_SCHEMA)
     result = extract_forecasts(spark, places, slow, 2026060100, os.path.join(scratch_dir, "b"),
                                os.path.join(scratch_dir, "a"), dt.date(2026, 6, 1), parallelism=1, attempts=1,
                                timeout_seconds=0.5)
@@ -199,7 +199,7 @@ def test_streaming_transform_resumes_without_loss_or_repeats(spark, scratch_dir)
 
     def docs(batch, copies):
         row = {f.name: None for f in DOCS_SCHEMA.fields}
-        row.update(location_id=1, city="Frederick", batch_id=batch, fetched_at=AT, daily=daily)
+        row.update(location_id=1, city="Ostrabek", batch_id=batch, fetched_at=AT, daily=daily)
         return spark.createDataFrame([row] * copies, DOCS_SCHEMA)
 
     docs(1, 2).write.mode("append").parquet(landing)
