@@ -77,3 +77,15 @@ def repair_weather_daily(warehouse: Warehouse, repaired_at: dt.datetime | None =
             published["removed_facts"] = (warehouse.write_version("removed_facts", removed), months)
         warehouse.publish(published)
     return result
+
+
+# Reference SQL for DuckDB of the facts after a repair.
+REPAIRED_FACTS_SQL = """
+WITH first AS (SELECT city, state_name, country, lat, long, min(location_id) AS survivor_id FROM locations GROUP BY ALL),
+places AS (SELECT l.location_id AS known_id, f.survivor_id FROM locations l
+           JOIN first f USING (city, state_name, country, lat, long))
+SELECT weather_id, survivor_id AS location_id, weatherdate, temperature_max, temperature_min, precipitation_sum,
+       wind_speed_max, created_at
+FROM weather_daily JOIN places ON location_id = known_id
+QUALIFY row_number() OVER (PARTITION BY survivor_id, weatherdate ORDER BY weather_id) = 1
+"""
