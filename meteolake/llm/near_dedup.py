@@ -109,33 +109,65 @@ def _candidates(classes: DataFrame, leaders: int) -> DataFrame:
     return pairs.select(F.least("class", "leader").alias("a"), F.greatest("class", "leader").alias("b")).distinct()
 
 
-def _open_pairs(classes: DataFrame, sets: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+def _centres(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """(root, centre) of each group: of its classes, the one with the most links."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    return roots.join(ends, "node").groupBy("root").agg(F.max_by("node", F.struct("degree", "node")).alias("centre"))
+
+
+def _open_pairs(classes: DataFrame, sets: DataFrame, roots: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
     """Pairs of classes that share a bucket but no group yet, and can reach the threshold.
 
-    Members of a bucket's largest group are not paired with each other. Shingles that no other
-    class in question has can't be shared, which bounds the similarity of every pair from
-    above; no pair that reaches the threshold is left out."""
+    The classes of such a bucket are described by how they differ from the centre of its
+    largest group: the shingles that only one of the two has. Classes x and y differ in
+    |Dx| + |Dy| - 2 |Dx & Dy| shingles, so a pair that reaches the threshold shares at least a
+    known number of differences; and it shares at least one, unless both are as close to the
+    centre as the threshold asks, which makes them one group. Differences are ordered, rarest
+    first, and a pair is taken if it shares one with enough others behind it on both sides. No
+    pair that reaches the threshold is left out, and members of the largest group are not
+    paired with each other."""
+    allowed = (1 - threshold) / (1 + threshold)  # share of |x| + |y| in which a linked pair may differ
     groups = roots.select(F.col("node").alias("class"), "root")
-    rows = classes.join(sets.select("class", F.size("shingles").alias("size")), "class").join(groups, "class", "left")
-    rows = rows.select("class", "size", F.coalesce("root", "class").alias("part"), F.explode("bands").alias("bucket"))
+    rows = classes.join(groups, "class", "left").select("class", F.coalesce("root", "class").alias("part"), F.explode("bands").alias("bucket"))
     parts = rows.groupBy("bucket", "part").agg(F.count("*").alias("held"))
     buckets = parts.groupBy("bucket").agg(
         F.sum("held").alias("members"), F.count("*").alias("parts"), F.max_by("part", F.struct("held", "part")).alias("largest")
     )
-    rows = stored(rows.join(buckets.filter("parts > 1 and members > 2").select("bucket", "largest"), "bucket"), "open-buckets")
-
-    shingles = sets.join(rows.select("class").distinct(), "class", "left_semi").select("class", F.explode("shingles").alias("shingle"))
-    alone = shingles.groupBy("shingle").agg(F.min("class").alias("class"), F.count("*").alias("holders")).filter("holders = 1")
-    alone = alone.groupBy("class").agg(F.count("*").alias("alone"))
-    rows = rows.join(alone, "class", "left").withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0)))
-    rows = rows.filter(F.col("common") >= threshold * F.col("size"))
-
-    a, b = rows.filter("part != largest").alias("a"), rows.alias("b")
-    most = F.least("a.common", "b.common")
-    able = most >= threshold * (F.col("a.size") + F.col("b.size") - most)
-    once = F.expr("b.part = b.largest or a.class < b.class")
-    pairs = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & F.expr("a.part != b.part") & once & able)
-    return pairs.select(F.least("a.class", "b.class").alias("a"), F.greatest("a.class", "b.class").alias("b")).distinct()
+    rows = rows.join(buckets.filter("parts > 1 and members > 2"), "bucket").select("class", "part", "largest").distinct()
+    centres = _centres(roots, links).select(F.col("root").alias("largest"), "centre")
+    rows = rows.join(centres, "largest", "left").withColumn("centre", F.coalesce("centre", "largest"))
+
+    rows = rows.join(sets, "class").join(sets.select(F.col("class").alias("centre"), F.col("shingles").alias("of_centre")), "centre")
+    differences = F.concat(F.array_except("shingles", "of_centre"), F.array_except("of_centre", "shingles"))
+    size, differ = F.size("shingles"), F.size("differences")
+    rows = rows.withColumn("differences", differences).select(
+        "class",
+        "part",
+        "largest",
+        "centre",
+        "differences",
+        (differ <= allowed * (size + F.size("of_centre"))).alias("close"),
+        (differ - allowed * size).alias("excess"),
+        (differ - allowed * size * (1 + 1 / threshold)).alias("least"),  # differences shared with any partner
+    )
+    rows = stored(rows, "differences")
+
+    single = rows.select("largest", "class", F.explode("differences").alias("difference"))
+    held = single.groupBy("largest", "difference").agg(F.count("*").alias("holders")).filter("holders > 1")
+    ordered = single.join(held, ["largest", "difference"]).groupBy("largest", "class")
+    ordered = ordered.agg(F.sort_array(F.collect_list(F.struct("holders", "difference"))).alias("ordered"))
+    ordered = ordered.select("largest", "class", F.size("ordered").alias("shareable"), F.posexplode("ordered").alias("at", "one"))
+    ordered = ordered.select("largest", "class", "one.difference", (F.col("shareable") - F.col("at")).alias("left"))
+    kept = ordered.join(rows.drop("differences", "centre"), ["largest", "class"]).filter(F.col("left") >= F.col("least") - 1e-6)
+    kept = stored(kept, "shareable-differences")
+
+    a, b = kept.filter("part != largest and not close").alias("a"), kept.alias("b")
+    same = (F.col("a.largest") == F.col("b.largest")) & (F.col("a.difference") == F.col("b.difference"))
+    once = F.expr("a.part != b.part and (b.part = b.largest or b.close or a.class < b.class)")
+    able = F.col("a.excess") + F.col("b.excess") <= 2 * F.least("a.left", "b.left") + 1e-6
+    pairs = a.join(b, same & once & able).select(F.col("a.class").alias("a"), F.col("b.class").alias("b"))
+    pairs = pairs.union(rows.filter("close and part != largest").select("class", "centre"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -165,8 +197,9 @@ def _verdicts(
     chosen = classes.select("class", "doc_id").join(named, "class").select("doc_id").distinct()
     sets = _sets(docs.join(chosen, "doc_id", "left_semi"), shingle_words).join(named, "class", "left_semi")
     sets = stored(sets.dropDuplicates(["class"]), "shingle-sets")
-    roots = connected(_links(pairs, sets, threshold))
-    more = _links(_open_pairs(classes, sets, roots, threshold), sets, threshold)
+    links = stored(_links(pairs, sets, threshold), "leader-links")
+    roots = connected(links)
+    more = _links(_open_pairs(classes, sets, roots, links, threshold), sets, threshold)
     roots = connected(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     members = signed.select("doc_id", "text_key", "class").join(roots.select(F.col("node").alias("class"), "root"), "class", "left")
