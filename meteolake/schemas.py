@@ -144,6 +144,23 @@ REFUSED_DOCUMENTS_SCHEMA = T.StructType(
     ]
 )
 
+# The dashboard's feed: one row per place and calendar month (its first day) of stored facts.
+MONTHLY_SUMMARIES_SCHEMA = T.StructType(
+    [
+        T.StructField("location_id", T.LongType()),
+        T.StructField("month", T.DateType()),
+        T.StructField("n_facts", T.LongType()),
+        T.StructField("n_days", T.LongType()),
+        T.StructField("avg_temperature_max", T.DoubleType()),
+        T.StructField("avg_temperature_min", T.DoubleType()),
+        T.StructField("precipitation_total", T.DoubleType()),
+        T.StructField("wind_speed_max", T.IntegerType()),
+    ]
+)
+
+# One row: facts written before this time are in the summaries.
+SUMMARY_REFRESH_SCHEMA = T.StructType([T.StructField("refreshed_at", T.TimestampNTZType())])
+
 RAW_SCHEMA = T.StructType(
     [
         T.StructField("location_id", T.LongType()),

@@ -7,7 +7,7 @@ facts, of each month). It is the only record of that: replacing it switches all
 several tables at once, from the old rows to the new ones. Tables are read by name in the
 `database` namespace. A warehouse that outlives its session needs a catalog that does, too.
 
-Daily facts and removed ones are partitioned by the month of their day (`weather_month`, 'yyyy-MM'). A load
+Daily facts, removed ones and monthly summaries are partitioned by month (`weather_month`, 'yyyy-MM'). A load
 only needs the stored keys of the months its rows fall in, so its anti-join reads those
 partitions alone instead of every key ever stored.
 """
@@ -25,9 +25,11 @@ from meteolake.schemas import (
     FACTS_SCHEMA,
     LOCATIONS_SCHEMA,
     MERGED_LOCATIONS_SCHEMA,
+    MONTHLY_SUMMARIES_SCHEMA,
     REFUSED_DOCUMENTS_SCHEMA,
     REMOVED_FACTS_SCHEMA,
     RUN_LOG_SCHEMA,
+    SUMMARY_REFRESH_SCHEMA,
 )
 from meteolake.sources.files import rows_if_present
 
@@ -38,6 +40,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "merged_locations": MERGED_LOCATIONS_SCHEMA,
     "removed_facts": REMOVED_FACTS_SCHEMA,
     "refused_documents": REFUSED_DOCUMENTS_SCHEMA,
+    "monthly_summaries": MONTHLY_SUMMARIES_SCHEMA,
+    "summary_refresh": SUMMARY_REFRESH_SCHEMA,
 }
 MAIN_TABLES = ["locations", "weather_daily", "etl_run_log"]
 
@@ -65,7 +69,11 @@ def _month_of_day() -> Column:
 
 
 # Partition column of each partitioned table, and how it is derived from the rows.
-PARTITIONS: dict[str, tuple[str, Callable[[], Column]]] = dict.fromkeys(["weather_daily", "removed_facts"], (MONTH_COLUMN, _month_of_day))
+PARTITIONS: dict[str, tuple[str, Callable[[], Column]]] = {
+    "weather_daily": (MONTH_COLUMN, _month_of_day),
+    "removed_facts": (MONTH_COLUMN, _month_of_day),
+    "monthly_summaries": (MONTH_COLUMN, lambda: F.date_format("month", "yyyy-MM")),
+}
 
 
 def partition_columns(table: str) -> list[str]:
@@ -133,6 +141,9 @@ class Warehouse:
             self._publish(dict.fromkeys(TABLE_SCHEMAS, FIRST_VERSION), dict.fromkeys(ID_COLUMNS, 0))
         elif reset:
             self.publish({table: (f"v{uuid.uuid4().hex}", None) for table in TABLE_SCHEMAS})
+        versions, top_ids = self._published()
+        if not set(TABLE_SCHEMAS) <= set(versions):  # made before some of the tables were known
+            self._publish(dict.fromkeys(TABLE_SCHEMAS, FIRST_VERSION) | versions, top_ids)
         for table in TABLE_SCHEMAS:
             if not self.spark.catalog.tableExists(f"{self.database}.{table}"):
                 self._register(table)
