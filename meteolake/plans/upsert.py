@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meteolake.operators.facts import complete_facts, pick_per_key
 from meteolake.operators.ids import assign_consecutive_ids
-from meteolake.plans.runs import logged_run, now
+from meteolake.plans.runs import for_right_coordinates, logged_run, now
 from meteolake.schemas import FACT_COLUMNS, FACT_KEY, SILVER_MEASURES
 from meteolake.sources.warehouse import Warehouse, fact_month
 
@@ -71,7 +71,7 @@ def upsert_weather_daily(
 
 
 def _merge_newest(silver: DataFrame, warehouse: Warehouse, load_time: dt.datetime) -> tuple[int, int]:
-    winners = latest_winners(silver, warehouse.read("locations")).checkpoint(eager=True)
+    winners = latest_winners(for_right_coordinates(silver, warehouse), warehouse.read("locations")).checkpoint(eager=True)
     months = [r[0] for r in winners.select(fact_month(F.col("weatherdate"))).distinct().collect()]
     first_id = warehouse.next_id("weather_daily")
     merged, added = merge_facts(warehouse.read("weather_daily", months=months), winners, first_id, load_time)

@@ -158,8 +158,29 @@ MONTHLY_SUMMARIES_SCHEMA = T.StructType(
     ]
 )
 
-# One row: facts written before this time are in the summaries.
-SUMMARY_REFRESH_SCHEMA = T.StructType([T.StructField("refreshed_at", T.TimestampNTZType())])
+# One row: facts written before this time are in the summaries, with the versions of the facts
+# that were current then.
+SUMMARY_REFRESH_SCHEMA = T.StructType(
+    [T.StructField("refreshed_at", T.TimestampNTZType()), T.StructField("fact_versions", T.MapType(T.StringType(), T.StringType()))]
+)
+
+# Faulty forecast rows of refused runs, as they came, with the reason.
+REFUSED_ROWS_SCHEMA = T.StructType([*SILVER_SCHEMA.fields, T.StructField("reason", T.StringType())])
+
+# Places whose coordinates were wrong, with the first run that asked for the right ones.
+CORRECTED_PLACES_SCHEMA = T.StructType(
+    [
+        T.StructField("location_id", T.LongType()),
+        T.StructField("first_run", T.LongType()),
+        T.StructField("corrected_at", T.TimestampNTZType()),
+    ]
+)
+
+# Every version of a forecast, with the run that brought it and the run that replaced it.
+FORECAST_HISTORY_SCHEMA = T.StructType(
+    [*FACTS_SCHEMA.fields[1:-1], T.StructField("valid_from", T.LongType()), T.StructField("valid_to", T.LongType())]
+)
+HISTORY_RUNS_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
 
 RAW_SCHEMA = T.StructType(
     [

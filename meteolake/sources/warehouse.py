@@ -7,7 +7,7 @@ facts, of each month). It is the only record of that: replacing it switches all
 several tables at once, from the old rows to the new ones. Tables are read by name in the
 `database` namespace. A warehouse that outlives its session needs a catalog that does, too.
 
-Daily facts, removed ones and monthly summaries are partitioned by month (`weather_month`, 'yyyy-MM'). A load
+Daily facts, removed ones, their forecasts' history and monthly summaries are partitioned by month (`weather_month`, 'yyyy-MM'). A load
 only needs the stored keys of the months its rows fall in, so its anti-join reads those
 partitions alone instead of every key ever stored.
 """
@@ -22,11 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake.schemas import (
+    CORRECTED_PLACES_SCHEMA,
     FACTS_SCHEMA,
+    FORECAST_HISTORY_SCHEMA,
+    HISTORY_RUNS_SCHEMA,
     LOCATIONS_SCHEMA,
     MERGED_LOCATIONS_SCHEMA,
     MONTHLY_SUMMARIES_SCHEMA,
     REFUSED_DOCUMENTS_SCHEMA,
+    REFUSED_ROWS_SCHEMA,
     REMOVED_FACTS_SCHEMA,
     RUN_LOG_SCHEMA,
     SUMMARY_REFRESH_SCHEMA,
@@ -42,6 +46,10 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "refused_documents": REFUSED_DOCUMENTS_SCHEMA,
     "monthly_summaries": MONTHLY_SUMMARIES_SCHEMA,
     "summary_refresh": SUMMARY_REFRESH_SCHEMA,
+    "refused_rows": REFUSED_ROWS_SCHEMA,
+    "corrected_places": CORRECTED_PLACES_SCHEMA,
+    "forecast_history": FORECAST_HISTORY_SCHEMA,
+    "history_runs": HISTORY_RUNS_SCHEMA,
 }
 MAIN_TABLES = ["locations", "weather_daily", "etl_run_log"]
 
@@ -72,6 +80,7 @@ def _month_of_day() -> Column:
 PARTITIONS: dict[str, tuple[str, Callable[[], Column]]] = {
     "weather_daily": (MONTH_COLUMN, _month_of_day),
     "removed_facts": (MONTH_COLUMN, _month_of_day),
+    "forecast_history": (MONTH_COLUMN, _month_of_day),
     "monthly_summaries": (MONTH_COLUMN, lambda: F.date_format("month", "yyyy-MM")),
 }
 
@@ -114,6 +123,11 @@ class Warehouse:
             f"SELECT '{self.root}' AS root, map({named}) AS versions, map({tops}) AS top_ids"
         )
 
+    def versions(self, table: str) -> dict[str, str]:
+        """The current version of the table (under its name) and of each month that was replaced
+        since ('<table>/<yyyy-MM>'). Appended rows change none of them."""
+        return {name: version for name, version in self._published()[0].items() if name.split("/")[0] == table}
+
     def next_id(self, table: str) -> int:
         """One above the largest id that `table` holds or that was ever reserved for it."""
         return self._published()[1][table] + 1
