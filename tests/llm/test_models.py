@@ -79,6 +79,16 @@ def test_neighbours_of_short_queries_among_vectors_of_mixed_norms(spark):
     assert np.mean([(-1 - i, int(v)) in found for i, row in enumerate(best) for v in row]) >= 0.95
 
 
+def test_no_neighbour_is_missed_in_many_dimensions(spark):
+    points = np.random.default_rng(6).standard_normal((3000, 256))
+    points[-1] = points[20]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"), probes=100, block_rows=1500).collect()
+    for query in range(0, 3000, 100):
+        best = sorted((-float((points[query] * x).sum()), v) for v, x in enumerate(points) if v != query)[:20]
+        assert [r.vec_id for r in sorted((r for r in found if r.query_id == query), key=lambda r: r.rank)] == [v for _, v in best]
+
+
 def test_neighbours_leave_out_unusable_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [2.0, 0.0]), (3, None), (4, [0.0, 0.0]), (5, [nan, 1.0]), (6, [inf, 1.0]), (7, [None, 1.0]), (8, [0.5, 9.0])]
