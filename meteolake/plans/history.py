@@ -28,7 +28,7 @@ def update_forecast_history(warehouse: Warehouse, rows: DataFrame) -> int:
         if newest is not None and oldest_new < newest:
             raise ValueError(f"run {oldest_new} is older than {newest}, which the history has already")
 
-        fresh = forecast_history(rows.join(new, "batch_id", "left_semi")).checkpoint(eager=True)
+        fresh = forecast_history(rows.join(F.broadcast(new), "batch_id", "left_semi")).checkpoint(eager=True)
         months = [row[0] for row in fresh.select(fact_month(F.col("weatherdate"))).distinct().collect()]
         published = {"history_runs": (warehouse.write_version("history_runs", held.unionByName(new)), None)}
         if months:

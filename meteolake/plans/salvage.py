@@ -40,10 +40,10 @@ def salvage_refused_runs(silver: DataFrame, warehouse: Warehouse, load_time: dt.
     flags = place_flags(silver, locations, [month]).checkpoint(eager=True)
     refused = summarize_runs(flags).where("NOT passes").checkpoint(eager=True)
     runs = start_runs(warehouse, refused.select("batch_id"), "weather_salvage")
-    months = [r.month for r in flags.join(refused, "batch_id", "left_semi").where("month IS NOT NULL").select("month").distinct().collect()]
+    months = [r.month for r in flags.join(F.broadcast(refused), "batch_id", "left_semi").where("month IS NOT NULL").select("month").distinct().collect()]
 
     known = locations.select("location_id", F.lit(True).alias("known"))
-    judged = silver.join(refused, "batch_id", "left_semi").join(known, "location_id", "left").withColumn("reason", row_fault(F.col("known")))
+    judged = silver.join(F.broadcast(refused), "batch_id", "left_semi").join(known, "location_id", "left").withColumn("reason", row_fault(F.col("known")))
     faulty = judged.where("reason IS NOT NULL").select(*SILVER_COLUMNS, "reason")
     warehouse.append("refused_rows", faulty.subtract(warehouse.read("refused_rows")).checkpoint(eager=True))
 
