@@ -19,10 +19,15 @@ def parse_body(body: Column) -> Column:
     """The body as VARIANT, or null when it is null or not complete valid JSON.
 
     The parser stops after the first value, so the body is read as the first of two elements
-    of an array: text after it breaks the array or keeps the second element from its place."""
+    of an array: text after it breaks the array or keeps the second element from its place.
+    The lambda gets the parsed text; written out three times, the parser would run three times."""
+
+    def first_of_two(wrapped: Column) -> Column:
+        whole = (F.try_variant_get(wrapped, "$[1]", "string") == END_MARK) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+        return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]')))
-    whole = (F.try_variant_get(wrapped, "$[1]", "string") == END_MARK) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.transform(F.array(wrapped), first_of_two)[0]
 
 
 def is_json_object(body: Column, parsed: Column | None = None) -> Column:

@@ -65,18 +65,24 @@ def fetch_outcomes(raw: DataFrame) -> DataFrame:
     return runs.select("batch_id", "start_time", "end_time", status.alias("status"), "places", "failed_places", message.alias("error_message"))
 
 
+def _once(value: Column) -> Column:
+    """`value`, calculated once a row. Spark copies a plain column into each filter and column
+    that uses it; it does not do so with what a generator gives."""
+    return F.explode(F.array(value))
+
+
 def parse_raw(raw: DataFrame) -> DataFrame:
     """Each attempt with its body parsed: `malformed` names why a body is unusable
     ('null_body', 'invalid_json', 'not_object', 'wrong_type'), else null; `daily` holds
     the typed arrays."""
-    parsed = raw.select("*", parse_body(F.col("body")).alias("v"))
+    parsed = raw.select("*", _once(parse_body(F.col("body"))).alias("v"))
     malformed = (
         F.when(F.col("body").isNull(), F.lit("null_body"))
         .when(F.col("v").isNull(), F.lit("invalid_json"))
         .when(~is_json_object(F.col("body"), F.col("v")), F.lit("not_object"))
         .when(~well_typed_daily(F.col("v")), F.lit("wrong_type"))
     )
-    return parsed.select("*", malformed.alias("malformed")).select(
+    return parsed.select("*", _once(malformed).alias("malformed")).select(
         "*", F.when(F.col("malformed").isNull(), daily_arrays_from_variant(F.col("v"))).alias("daily")
     )
 

@@ -209,3 +209,9 @@ def test_streaming_transform_resumes_without_loss_or_repeats(spark, scratch_dir)
     out = streaming_transform(spark, landing, silver, checkpoint)
     assert sorted(r.batch_id for r in out.collect()) == [1, 1, 1, 1, 2, 2]
     assert out.where(F.col("wind_speed_max").isNull()).count() == 3
+
+
+def test_a_body_is_parsed_once(spark):
+    raw = spark.createDataFrame([], RAW_SCHEMA)
+    silver, _ = parse_raw_forecasts(raw.where("http_status = 200"))
+    assert silver._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
