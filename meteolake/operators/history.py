@@ -25,7 +25,8 @@ def forecast_history(rows: DataFrame) -> DataFrame:
     rows of one run for a place and time, the one with the smallest measures counts. A run
     without the place and time ends no version."""
     smallest = F.min(F.struct(*SILVER_MEASURES)).alias("measures")
-    per_run = complete_facts(rows).groupBy(*FACT_KEY, F.col("batch_id").alias("valid_from")).agg(smallest)
+    # Dealt by place and time at once, the rows need no second shuffle for the versions.
+    per_run = complete_facts(rows).repartition(*FACT_KEY).groupBy(*FACT_KEY, F.col("batch_id").alias("valid_from")).agg(smallest)
     return as_versions(per_run.select(*FACT_KEY, "measures.*", "valid_from"))
 
 
