@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from meteolake.functions import parse_day
 from meteolake.operators.facts import complete_facts, pick_per_key
 from meteolake.operators.ids import assign_consecutive_ids
 from meteolake.plans.runs import for_right_coordinates, logged_run, now
@@ -36,20 +37,27 @@ def latest_winners(silver: DataFrame, locations: DataFrame) -> DataFrame:
     return pick_per_key(candidates, latest_run=True)
 
 
-def merge_facts(stored: DataFrame, winners: DataFrame, first_id: int, load_time: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """(merged rows, new rows) over the stored rows that may share a key with a winner.
-    A stored row whose key has a winner takes the winner's measures and keeps its id (a
-    key stored twice updates both rows); other stored rows are unchanged; keys not stored
-    are added with ids from `first_id`."""
+def beside_stored(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The stored rows and the winners of the same keys side by side: one row per stored row, `held`,
+    and per winner without one. A winner's columns are `new_` measures and its batch_id.
+
+    Both the updates and the new facts come from this join. The winners are still dealt by key
+    from their aggregate, so only the stored rows are shuffled for it."""
     incoming = winners.select(*FACT_KEY, *[F.col(m).alias(f"new_{m}") for m in SILVER_MEASURES], "batch_id")
-    joined = stored.join(incoming, FACT_KEY, "left")
+    return stored.withColumn("held", F.lit(True)).join(incoming, FACT_KEY, "full")
+
+
+def merge_facts(joined: DataFrame, first_id: int, load_time: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """(merged rows, new rows) of :func:`beside_stored`. A stored row whose key has a winner takes
+    the winner's measures and keeps its id (a key stored twice updates both rows); other stored
+    rows are unchanged; keys not stored are added with ids from `first_id`."""
     matched = F.col("batch_id").isNotNull()
-    updated = joined.select(
+    updated = joined.where("held").select(
         "weather_id", *FACT_KEY,
         *[F.when(matched, F.col(f"new_{m}")).otherwise(F.col(m)).alias(m) for m in SILVER_MEASURES],
         "created_at", matched.alias("updated"),
     )
-    fresh = winners.join(stored.select(*FACT_KEY), FACT_KEY, "left_anti")
+    fresh = joined.where("held IS NULL").select(*FACT_KEY, *[F.col(f"new_{m}").alias(m) for m in SILVER_MEASURES], "batch_id")
     numbered = assign_consecutive_ids(fresh, ["batch_id", "location_id", "weatherdate"], first_id, "weather_id")
     added = numbered.select(
         "weather_id", *FACT_KEY, *SILVER_MEASURES, F.lit(load_time).cast("timestamp_ntz").alias("created_at"),
@@ -71,10 +79,14 @@ def upsert_weather_daily(
 
 
 def _merge_newest(silver: DataFrame, warehouse: Warehouse, load_time: dt.datetime) -> tuple[int, int]:
-    winners = latest_winners(for_right_coordinates(silver, warehouse), warehouse.read("locations")).checkpoint(eager=True)
-    months = [r[0] for r in winners.select(fact_month(F.col("weatherdate"))).distinct().collect()]
-    first_id = warehouse.next_id("weather_daily")
-    merged, added = merge_facts(warehouse.read("weather_daily", months=months), winners, first_id, load_time)
+    winners = latest_winners(for_right_coordinates(silver, warehouse), warehouse.read("locations"))
+    # The months named by any row, sound or not, limit what is read; those of a winner, what is written.
+    days = silver.select("weatherdate").distinct().select(parse_day(F.col("weatherdate")).alias("weatherdate"))
+    named = [r[0] for r in days.where("weatherdate IS NOT NULL").select(fact_month(F.col("weatherdate"))).distinct().collect()]
+    joined = beside_stored(warehouse.read("weather_daily", months=named), winners).withColumn("month", fact_month(F.col("weatherdate")))
+    joined = joined.checkpoint(eager=True)
+    months = [r[0] for r in joined.where("batch_id IS NOT NULL").select("month").distinct().collect()]
+    merged, added = merge_facts(joined.where(F.col("month").isin(months)), warehouse.next_id("weather_daily"), load_time)
     inserted, updated = added.count(), 0
     if months:
         seen = Observation("updated_facts")
