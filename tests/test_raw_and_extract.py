@@ -16,6 +16,7 @@ from meteolake.operators.raw import malformed_bodies, parse_raw_forecasts, place
 from meteolake.plans.extract import extract_forecasts
 from meteolake.schemas import DOCS_SCHEMA, LOCATIONS_SCHEMA, RAW_SCHEMA
 from meteolake.sources.bronze import read_bronze, with_fetch_time
+from meteolake.sources.responses import ResponseStore
 from meteolake.streaming.transform import streaming_transform
 
 AT = dt.datetime(2026, 6, 1, 6, 5)
@@ -215,3 +216,11 @@ def test_a_body_is_parsed_once(spark):
     raw = spark.createDataFrame([], RAW_SCHEMA)
     silver, _ = parse_raw_forecasts(raw.where("http_status = 200"))
     assert silver._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
+def test_responses_are_spread_over_folders(scratch_dir):
+    store = ResponseStore(scratch_dir)
+    for place in (1, 2, 1001):
+        store.put(place, f"made-up answer {place}")
+    assert [store.get(place) for place in (1, 2, 1001, 3)] == ["made-up answer 1", "made-up answer 2", "made-up answer 1001", None]
+    assert sorted(os.listdir(scratch_dir)) == ["1", "2"]
