@@ -77,3 +77,9 @@ def test_stored_keys_read_only_for_loaded_months(spark, scratch_dir):
     assert files and all("weather_month=2026-06/" in file[0] for file in files)
     table = plan_text(spark.table(f"{wh.database}.weather_daily").where("weatherdate = '2026-06-03'"))
     assert "table_version" in table.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_report_rows_are_dealt_out_before_equal_ones_merge(spark):
+    """A scan task needn't hold the different rows of its part of the facts."""
+    text = plan_text(tables.daily_report(spark, sf_dir("sf0.001")))
+    assert "REPARTITION_BY_COL" in text
