@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meteolake.plans.backfill import BackfillResult, fetch_days, without_stored_days
 from meteolake.plans.runs import logged_run, now
+from meteolake.session import in_small_partitions
 from meteolake.sources.transport import Fetch
 from meteolake.sources.warehouse import Warehouse, fact_month
 
@@ -64,6 +65,7 @@ def move_places(warehouse: Warehouse, corrections: DataFrame, batch_id: int, cor
     )
 
 
+@in_small_partitions
 def correct_place_coordinates(
     warehouse: Warehouse, corrections: DataFrame, fetch: Fetch, batch_id: int, root: str, longest_days: int = 16, load_time: dt.datetime | None = None
 ) -> CorrectionResult:

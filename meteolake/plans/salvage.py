@@ -13,6 +13,7 @@ from meteolake.operators.facts import COERCE_SQL, complete_facts, pick_per_key
 from meteolake.plans.load import log_rows, store_new_facts
 from meteolake.plans.runs import for_right_coordinates, now, start_runs
 from meteolake.schemas import INT_MEASURES, SILVER_COLUMNS
+from meteolake.session import in_small_partitions
 from meteolake.sources.warehouse import Warehouse, fact_month
 
 
@@ -26,6 +27,7 @@ def row_fault(known_place: Column) -> Column:
     )
 
 
+@in_small_partitions
 def salvage_refused_runs(silver: DataFrame, warehouse: Warehouse, load_time: dt.datetime | None = None) -> DataFrame:
     """Insert what the refused runs in `silver` have to add, and return the inserted rows.
 
