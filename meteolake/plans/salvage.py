@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.functions import parse_day, round_to_int
-from meteolake.operators.constraints import place_flags, summarize_runs
+from meteolake.operators.constraints import monthly_place_flags, summarize_runs
 from meteolake.operators.facts import COERCE_SQL, complete_facts, pick_per_key
 from meteolake.plans.load import log_rows, store_new_facts
 from meteolake.plans.runs import for_right_coordinates, now, start_runs
@@ -38,11 +38,11 @@ def salvage_refused_runs(silver: DataFrame, warehouse: Warehouse, load_time: dt.
     salvage that stopped is completed by the next, and a second one inserts nothing."""
     warehouse.create_tables()
     locations, created_at = warehouse.read("locations"), load_time or now()
-    month = fact_month(parse_day(F.col("weatherdate"))).alias("month")
-    flags = place_flags(silver, locations, [month]).checkpoint(eager=True)
+    flags = monthly_place_flags(silver, locations).checkpoint(eager=True)
     refused = summarize_runs(flags).where("NOT passes").checkpoint(eager=True)
     runs = start_runs(warehouse, refused.select("batch_id"), "weather_salvage")
-    months = [r.month for r in flags.join(F.broadcast(refused), "batch_id", "left_semi").where("month IS NOT NULL").select("month").distinct().collect()]
+    held = flags.join(F.broadcast(refused), "batch_id", "left_semi").where("month IS NOT NULL").select("month").distinct()
+    months = [row.month for row in held.select(fact_month(F.col("month")).alias("month")).collect()]
 
     known = locations.select("location_id", F.lit(True).alias("known"))
     judged = silver.join(F.broadcast(refused), "batch_id", "left_semi").join(known, "location_id", "left").withColumn("reason", row_fault(F.col("known")))
