@@ -7,13 +7,14 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from meteolake.llm import byte_bpe, token_files
-from meteolake.llm.pretokens import SPLIT_PATTERN
+from meteolake.llm.pretokens import SPLIT_PATTERN, PretokenEncoder
 from meteolake.llm.word_packing import BLOCK, pack, unpack
 
 # Made-up texts with odd white space, scripts and control characters.
@@ -73,6 +74,20 @@ def test_bpe_matches_on_any_spacing(codec, texts):
     assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == [library.encode_ordinary(t) for t in texts]
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.text(st.sampled_from("'stremvld  \n\u3000x1é.") | st.characters(exclude_categories=["Cs"]), max_size=12), max_size=5))
+def test_only_matches_of_the_split_pattern_are_encoded_and_each_once(texts):
+    handed = []
+
+    def encode(pieces):
+        handed.extend(pieces)
+        return [list(piece) for piece in pieces]  # a byte is its own id
+
+    ids, at = PretokenEncoder(encode).encode(pa.array(texts, pa.string()))
+    assert sorted(handed) == sorted({piece.encode() for text in texts for piece in regex.findall(SPLIT_PATTERN, text)})
+    assert [bytes(ids[a:b].tolist()).decode() for a, b in zip(at[:-1], at[1:])] == texts
+
+
 def test_encoded_documents_decode_to_their_texts(spark, ranks):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string, ids string")
     decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks)
