salvage_refused_runs: keep rows in place when they meet small tables

Symptom: Salvaging after a load shuffled 833 MB for 0.08 GB of tables, ten times what it read.
Evidence: The event log shows 155 MB moved only to add one offset per partition to new ids, and 124 MB to look up each silver row's place in the register, twice.
Fix: The offsets, one row per shuffle partition, are broadcast. Rows are compared with the places that the register lacks, which the validation has found already; Spark broadcasts those only if their measured size is under its threshold, and shuffles otherwise.
Effect: at 1 GB of input CPU 1731 -> 1533 s, shuffle 7.39 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.42 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 619 -> 505 MB; at 6 GB of input CPU 8588 -> 6970 s, shuffle 64.65 -> 32.22 GB, spill 1.96 -> 0.00 GB, read 14.29 -> 14.22 GB, longest task 89 -> 18 s, peak JVM execution memory of a task 2955 -> 684 MB; with hot keys, at 1 GB of input CPU 2004 -> 1510 s, shuffle 6.58 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 2.62 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 619 -> 505 MB.

@@ -20,18 +20,17 @@ def assign_consecutive_ids(df: DataFrame, order_cols: list[str], first_id: int,
     `order_cols`, which must identify rows uniquely. The result reads from a checkpoint, so
     it is stable under later writes to `df`'s sources."""
     checkpoint_dir(df.sparkSession)
+    dealt = df.repartitionByRange(*order_cols).checkpoint(eager=True)
     placed = (
-        df.repartitionByRange(*order_cols)
-        .checkpoint(eager=True)
-        .sortWithinPartitions(*order_cols)
+        dealt.sortWithinPartitions(*order_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_place", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_BITS) - 1)))
     )
-    # The window sees one row per partition.
+    # The window sees one row per partition. So few go to all tasks, and the rows stay where they are.
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = dealt.groupBy(F.spark_partition_id().alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
-    numbered = placed.join(offsets, "_part").withColumn(
+    numbered = placed.join(F.broadcast(offsets), "_part").withColumn(
         id_col, F.lit(first_id).cast("long") + F.col("_before") + F.col("_place")
     )
     return numbered.drop("_part", "_place", "_before")

@@ -13,7 +13,7 @@ from meteolake.operators.facts import COERCE_SQL, complete_facts, pick_per_key
 from meteolake.plans.load import log_rows, store_new_facts
 from meteolake.plans.runs import for_right_coordinates, now, start_runs
 from meteolake.schemas import INT_MEASURES, SILVER_COLUMNS
-from meteolake.session import in_small_partitions
+from meteolake.session import in_small_partitions, of_known_size
 from meteolake.sources.warehouse import Warehouse, fact_month
 
 
@@ -44,13 +44,16 @@ def salvage_refused_runs(silver: DataFrame, warehouse: Warehouse, load_time: dt.
     held = flags.join(F.broadcast(refused), "batch_id", "left_semi").where("month IS NOT NULL").select("month").distinct()
     months = [row.month for row in held.select(fact_month(F.col("month")).alias("month")).collect()]
 
-    known = locations.select("location_id", F.lit(True).alias("known"))
-    judged = silver.join(F.broadcast(refused), "batch_id", "left_semi").join(known, "location_id", "left").withColumn("reason", row_fault(F.col("known")))
-    faulty = judged.where("reason IS NOT NULL").select(*SILVER_COLUMNS, "reason")
-    warehouse.append("refused_rows", faulty.subtract(warehouse.read("refused_rows")).checkpoint(eager=True))
+    # Few places are not in the register, so silver rows are compared with those, not with all that are.
+    unlisted = flags.where("orphans > 0").select("location_id", F.lit(True).alias("unlisted")).distinct()
+    with of_known_size(unlisted) as unlisted:
+        known = F.col("location_id").isNotNull() & F.col("unlisted").isNull()
+        judged = silver.join(F.broadcast(refused), "batch_id", "left_semi").join(unlisted, "location_id", "left").withColumn("reason", row_fault(known))
+        faulty = judged.where("reason IS NOT NULL").select(*SILVER_COLUMNS, "reason")
+        warehouse.append("refused_rows", faulty.subtract(warehouse.read("refused_rows")).checkpoint(eager=True))
 
-    sound = complete_facts(for_right_coordinates(judged.where("reason IS NULL").select(*SILVER_COLUMNS), warehouse))
-    inserted, per_batch = store_new_facts(warehouse, runs, pick_per_key(sound, latest_run=False), months, created_at)
+        sound = complete_facts(for_right_coordinates(judged.where("reason IS NULL").select(*SILVER_COLUMNS), warehouse))
+        inserted, per_batch = store_new_facts(warehouse, runs, pick_per_key(sound, latest_run=False), months, created_at)
     warehouse.append("etl_run_log", log_rows(runs, refused.withColumn("passes", F.lit(True)), per_batch, "weather_salvage", now()))
     return inserted
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import functools
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -43,6 +44,20 @@ def in_small_partitions(job: Callable) -> Callable:
     return run
 
 
+@contextmanager
+def of_known_size(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows`, kept while the block runs, so that Spark plans joins with their real size.
+
+    Before rows are calculated, Spark can only guess that they are many, and shuffles both sides.
+    Rows under its broadcast threshold now go to the tasks of the other side, which stays where it is."""
+    kept = rows.persist()
+    try:
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 # Settings recommended for the jobs at scale; callers apply them when building a session.
 # Adaptive execution sizes shuffle partitions from measured map output (aiming at the
 # advisory size) and splits skewed join partitions; scan splits of 256 MiB keep tasks

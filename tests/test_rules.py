@@ -14,6 +14,7 @@ from meteolake.operators.ids import assign_consecutive_ids
 from meteolake.plans.extract import extract_forecasts
 from meteolake.schemas import SILVER_SCHEMA
 from meteolake.sources.bronze import read_bronze
+from tests.test_plans import plan_text
 
 
 def test_only_complete_json_objects_are_valid(spark):
@@ -50,6 +51,12 @@ def test_ids_follow_the_order_of_all_columns(spark):
     assert sorted((r.a, r.n) for r in found) == [(i, i + 11) for i in range(500)]
 
 
+def test_numbered_rows_stay_in_their_partitions(spark):
+    numbered = assign_consecutive_ids(spark.createDataFrame([(3,), (1,), (None,)], "a long"), ["a"], 5, "n")
+    assert sorted((r.n, r.a) for r in numbered.collect()) == [(5, None), (6, 1), (7, 3)]
+    assert "BroadcastHashJoin" in plan_text(numbered) and "SortMergeJoin" not in plan_text(numbered)
+
+
 def test_a_stopped_extract_is_completed_by_a_rerun(spark, scratch_dir, monkeypatch):
     """The first job stops after its calls and before it stores any document."""
     places = spark.createDataFrame([(1, "a", 1.0, 1.0), (2, "b", 2.0, 2.0)], "location_id long, city string, lat double, long double")
