upsert_weather_daily: look up places without a shuffle of all forecasts

Symptom: An upsert shuffled 802 MB for 0.08 GB of tables (event log), ten times what it read.
Evidence: 123 MB of that dealt every forecast row by place, only to drop the places that the register lacks; another 112 MB added one offset per partition to the ids of new facts.
Fix: The places that the forecasts name and the register lacks are found first, from distinct ids. Forecasts are compared with those; Spark broadcasts them only if their measured size is under its threshold, and shuffles otherwise. The offsets of the ids are broadcast since the change before this one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1692 -> 1708 s, shuffle 6.98 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 2.02 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 671 -> 638 MB; at 6 GB of input CPU 9019 -> 6948 s, shuffle 49.23 -> 35.55 GB, spill 1.06 -> 0.00 GB, read 11.92 -> 12.36 GB, longest task 64 -> 18 s, peak JVM execution memory of a task 2384 -> 683 MB; with hot keys, at 1 GB of input CPU 1667 -> 1318 s, shuffle 6.21 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 2.04 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 640 -> 638 MB.

@@ -18,6 +18,7 @@ from meteolake.operators.facts import complete_facts, pick_per_key
 from meteolake.operators.ids import assign_consecutive_ids
 from meteolake.plans.runs import for_right_coordinates, logged_run, now
 from meteolake.schemas import FACT_COLUMNS, FACT_KEY, SILVER_MEASURES
+from meteolake.session import of_known_size
 from meteolake.sources.warehouse import Warehouse, fact_month
 
 MERGED_COLUMNS = [c for c in FACT_COLUMNS if c != "created_at"]
@@ -30,10 +31,16 @@ class UpsertResult:
     rows_updated: int
 
 
-def latest_winners(silver: DataFrame, locations: DataFrame) -> DataFrame:
+def unlisted_places(silver: DataFrame, locations: DataFrame) -> DataFrame:
+    """The places that `silver` names and the register lacks, once each."""
+    named = silver.where("location_id IS NOT NULL").select("location_id").distinct()
+    return named.join(locations.select("location_id"), "location_id", "left_anti")
+
+
+def latest_winners(silver: DataFrame, unlisted: DataFrame) -> DataFrame:
     """Per key, the newest run's row (smallest measures among that run's rows), over
-    complete rows of registered places."""
-    candidates = complete_facts(silver).join(locations.select("location_id"), "location_id", "left_semi")
+    complete rows of places that are not `unlisted`."""
+    candidates = complete_facts(silver).join(unlisted, "location_id", "left_anti")
     return pick_per_key(candidates, latest_run=True)
 
 
@@ -79,12 +86,13 @@ def upsert_weather_daily(
 
 
 def _merge_newest(silver: DataFrame, warehouse: Warehouse, load_time: dt.datetime) -> tuple[int, int]:
-    winners = latest_winners(for_right_coordinates(silver, warehouse), warehouse.read("locations"))
     # The months named by any row, sound or not, limit what is read; those of a winner, what is written.
     days = silver.select("weatherdate").distinct().select(parse_day(F.col("weatherdate")).alias("weatherdate"))
     named = [r[0] for r in days.where("weatherdate IS NOT NULL").select(fact_month(F.col("weatherdate"))).distinct().collect()]
-    joined = beside_stored(warehouse.read("weather_daily", months=named), winners).withColumn("month", fact_month(F.col("weatherdate")))
-    joined = joined.checkpoint(eager=True)
+    with of_known_size(unlisted_places(silver, warehouse.read("locations"))) as unlisted:
+        winners = latest_winners(for_right_coordinates(silver, warehouse), unlisted)
+        joined = beside_stored(warehouse.read("weather_daily", months=named), winners).withColumn("month", fact_month(F.col("weatherdate")))
+        joined = joined.checkpoint(eager=True)
     months = [r[0] for r in joined.where("batch_id IS NOT NULL").select("month").distinct().collect()]
     merged, added = merge_facts(joined.where(F.col("month").isin(months)), warehouse.next_id("weather_daily"), load_time)
     inserted, updated = added.count(), 0
