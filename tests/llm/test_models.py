@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from meteolake.llm.language_id import identify_language, train_language_model
-from meteolake.llm.neighbours import nearest_neighbours
+from meteolake.llm.neighbours import nearest_neighbours, squared_distances
 from meteolake.llm.tables import document_languages
 from meteolake.llm.toxicity import toxicity, train_toxicity_model
 
@@ -68,6 +68,18 @@ def test_neighbours_against_brute_force(spark):
     assert np.mean(hits) >= 0.95
 
 
+def test_distances_to_buckets_take_one_step_per_different_slot(monkeypatch):
+    rng = np.random.default_rng(3)
+    places, slots = rng.normal(size=(5, 3)), np.unique(rng.integers(-2, 3, (400, 3)), axis=0).astype(float)
+    sizes, absolute = [], np.abs
+    with monkeypatch.context() as patched:
+        patched.setattr(np, "abs", lambda x: sizes.append(x.size) or absolute(x))
+        found = squared_distances(places, slots)
+    beyond = np.maximum(np.abs(places[:, None] - slots - 0.5) - 0.5, 0)
+    assert np.allclose(found, (beyond**2).sum(axis=2), atol=1e-5)
+    assert sizes == [5 * 5] * 3  # places and different slots, not places and buckets
+
+
 def test_neighbours_of_short_queries_among_vectors_of_mixed_norms(spark):
     rng = np.random.default_rng(5)
     held, asked = rng.standard_normal((2000, 16)), rng.standard_normal((100, 16)) * 0.003
